@@ -428,3 +428,19 @@ NET_ORDER_LINES_SQL = _WITH_NET + "SELECT * FROM net"
 
 RETURNED_ORDERS_SQL = """SELECT order_id, min(logged_at) AS first_logged_at, CAST(count(*) AS BIGINT) AS n_logs
 FROM order_returns GROUP BY order_id"""
+
+_VALID_LINE = """order_id IS NOT NULL AND customer_id IS NOT NULL AND order_ts IS NOT NULL
+  AND product_id IS NOT NULL AND sales IS NOT NULL AND quantity IS NOT NULL AND quantity >= 0
+  AND (discount IS NULL OR discount BETWEEN 0 AND 1)"""
+
+ORDER_LINES_INGEST_SQL = f"""SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY loaded_at) AS rn
+  FROM order_lines WHERE {_VALID_LINE}) WHERE rn = 1"""
+
+MANAGERS_INGEST_SQL = """SELECT DISTINCT area, branch, sales_rep FROM managers
+WHERE area IS NOT NULL AND branch IS NOT NULL"""
+
+RFM_SCORE_SNAPSHOT_SQL = RFM_SCORES_SQL
+CUSTOMER_GRADE_REPORT_SQL = GRADE_DISTRIBUTION_SQL
+SALES_EDA_REPORT_SQL = REGION_SUMMARY_SQL
+TIER_ACTION_REPORT_SQL = DISCOUNT_SENSITIVITY_BY_TIER_SQL
