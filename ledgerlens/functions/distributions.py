@@ -146,10 +146,11 @@ def betainc_regularized(a: float, b: float, x: float, one_minus_x: float | None
         return 0.0
     if y <= 0.0:
         return 1.0
-    if x < (a + 1.0) / (a + b + 2.0):
+    if x <= (a + 1.0) / (a + b + 2.0):
         # x^a (1-x)^b / (a B(a, b)) times the continued fraction
         log_front = a * math.log(x) + b * math.log(y) - _lbeta(a, b)
         return math.exp(log_front) * _beta_cf(a, b, x) / a
+    # Here y < (b + 1) / (a + b + 2), so the swapped call takes the branch above.
     return 1.0 - betainc_regularized(b, a, y, x)
 
 

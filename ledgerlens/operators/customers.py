@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.labels import TIER_LABELS
-from ledgerlens.functions.numeric import count_ratio
+from ledgerlens.functions.numeric import count_ratio, grand_total
 
 # Segment values of the tier-by-segment table and their column names.
 DEFAULT_SEGMENTS = (("Consumer", "consumer"), ("Corporate", "corporate"), ("Home Office", "home_office"))
@@ -26,8 +26,6 @@ DEFAULT_SEGMENTS = (("Consumer", "consumer"), ("Corporate", "corporate"), ("Home
 # Weekday column names, Monday first (Spark's weekday(): Monday = 0).
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
-_ALL = Window.partitionBy()
-
 
 def cohort_retention(lines: DataFrame, net: DataFrame) -> DataFrame:
     """Per (cohort month, activity month), both 'yyyy-MM': distinct customers
@@ -136,7 +134,7 @@ def delivery_mode_by_tier(net: DataFrame, tiers: DataFrame,
           for t in order]
     )
     ratios = [
-        count_ratio(F.col(f"n_{t.lower()}"), F.sum(f"n_{t.lower()}").over(_ALL), 2).alias(f"ratio_{t.lower()}")
+        count_ratio(F.col(f"n_{t.lower()}"), grand_total(F.col(f"n_{t.lower()}")), 2).alias(f"ratio_{t.lower()}")
         for t in order
     ]
     return per.select("delivery_mode", *[f"n_{t.lower()}" for t in order], *ratios)

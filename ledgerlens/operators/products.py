@@ -20,7 +20,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numeric import count_ratio, round_double
+from ledgerlens.functions.numeric import count_ratio, grand_total, round_double
 
 # Upper (exclusive) edges of discount bands grp_1 .. grp_5; the rest,
 # NULL discounts included, fall in grp_6.
@@ -29,7 +29,6 @@ DEFAULT_BAND_EDGES = (0.10, 0.25, 0.40, 0.55, 0.70)
 # Sub-categories of the focused discount-band report.
 FOCUS_SUB_CATEGORIES = ("Stationery", "Desks", "Bookcases")
 
-_ALL = Window.partitionBy()
 
 
 def _qty() -> Column:
@@ -99,7 +98,7 @@ def discount_bands(net: DataFrame, edges: Sequence[float] = DEFAULT_BAND_EDGES)
     )
     return per.select(
         "category", "sub_category", "discount_band", "n_lines",
-        count_ratio(F.col("n_lines"), F.sum("n_lines").over(_ALL), 2).alias("ratio"),
+        count_ratio(F.col("n_lines"), grand_total(F.col("n_lines")), 2).alias("ratio"),
         "unit_sales", "unit_profit", "unit_price", "avg_discount",
     ).orderBy(F.col("unit_profit").desc())
 
@@ -149,9 +148,9 @@ def discount_level_summary(net: DataFrame, tiers: DataFrame | None = None) -> Da
     )
     return per.select(
         "discount", "n_orders",
-        count_ratio(F.col("n_orders"), F.sum("n_orders").over(_ALL), 2).alias("order_ratio"),
+        count_ratio(F.col("n_orders"), grand_total(F.col("n_orders")), 2).alias("order_ratio"),
         "quantity",
-        count_ratio(F.col("quantity"), F.sum("quantity").over(_ALL), 2).alias("quantity_ratio"),
+        count_ratio(F.col("quantity"), grand_total(F.col("quantity")), 2).alias("quantity_ratio"),
         F.col("_s").cast("long").alias("avg_sales"),
         F.col("_p").cast("long").alias("avg_profit"),
     ).orderBy(F.col("discount").desc())
@@ -180,7 +179,7 @@ def subcategory_buyer_profile(net: DataFrame) -> DataFrame:
     )
     return per.select(
         "category", "sub_category", "n_buyers",
-        count_ratio(F.col("n_buyers"), F.sum("n_buyers").over(_ALL), 2).alias("buyer_ratio"),
+        count_ratio(F.col("n_buyers"), grand_total(F.col("n_buyers")), 2).alias("buyer_ratio"),
         F.round("_mq", 2).cast("double").alias("avg_quantity"),
         F.round("_ms", 0).cast("double").alias("avg_sales"),
         F.round("_mu", 0).cast("double").alias("avg_unit_sales"),
@@ -217,7 +216,7 @@ def first_vs_repeat_orders(net: DataFrame) -> DataFrame:
     out = ["category", "sub_category"]
     for side in ("first", "repeat"):
         out += [
-            count_ratio(F.col(f"_{side}_n"), F.sum(f"_{side}_n").over(_ALL), 2).alias(f"{side}_ratio"),
+            count_ratio(F.col(f"_{side}_n"), grand_total(F.col(f"_{side}_n")), 2).alias(f"{side}_ratio"),
             f"{side}_unit_sales", f"{side}_unit_profit", f"{side}_discount",
         ]
     return per.select(*out).orderBy(F.col("category").asc(), F.col("sub_category").desc())

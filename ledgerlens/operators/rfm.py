@@ -28,7 +28,7 @@ from ledgerlens.functions.labels import (
     tier_of,
     tier_order_of,
 )
-from ledgerlens.functions.numeric import count_ratio, round_decimal, round_double, safe_ratio
+from ledgerlens.functions.numeric import count_ratio, grand_total, round_decimal, round_double, safe_ratio
 from ledgerlens.operators.ranking import (
     rank_hundredths,
     score_from_hundredths,
@@ -45,10 +45,6 @@ DEFAULT_WEIGHTS = (Decimal("0.32"), Decimal("0.35"), Decimal("0.33"))
 # Cut points of the 1-4 scores on a rank in [0, 1].
 DEFAULT_CUTS = (0.25, 0.5, 0.75)
 
-# Unpartitioned window for totals over report rows whose count is bounded
-# by a fixed domain (scores, grades, groups), never over customers.
-_ALL = Window.partitionBy()
-
 SCORE_COLUMNS = [
     "customer_id", "last_order_ts", "recency", "frequency", "monetary",
     "r_rank", "f_rank", "m_rank", "r_score", "f_score", "m_score",
@@ -197,7 +193,7 @@ def bucket_by_cuts(value: Column, cuts: Sequence[float] = DEFAULT_CUTS, prefix:
 
 def _group_counts(labelled: DataFrame, label: str) -> DataFrame:
     counts = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("n_customers"))
-    total = F.sum("n_customers").over(_ALL)
+    total = grand_total(F.col("n_customers"))
     return counts.select(
         label, "n_customers", (F.col("n_customers") * 100.0 / total).alias("pct")
     )
@@ -243,8 +239,8 @@ def _contribution(scores: DataFrame, score: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_customers"),
         F.sum("monetary").alias("_rev"),
     )
-    n_all = F.sum("n_customers").over(_ALL)
-    rev_all = F.sum("_rev").over(_ALL)
+    n_all = grand_total(F.col("n_customers"))
+    rev_all = grand_total(F.col("_rev"))
     customer_share = safe_ratio(F.col("n_customers"), n_all)
     revenue_share = safe_ratio(F.col("_rev"), rev_all)
     return per.select(
@@ -345,7 +341,7 @@ def rfm_cell_distribution(scores: DataFrame) -> DataFrame:
         "r_score", "f_score", "m_score",
         (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int").alias("total_score"),
         "n_customers",
-        (F.col("n_customers") / F.sum("n_customers").over(_ALL)).alias("ratio"),
+        (F.col("n_customers") / grand_total(F.col("n_customers"))).alias("ratio"),
     )
 
 

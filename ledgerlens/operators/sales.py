@@ -14,12 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numeric import count_ratio, round_decimal, safe_ratio
+from ledgerlens.functions.numeric import count_ratio, grand_total, round_decimal, safe_ratio
 
 # Calendar years of the month-by-year tables.
 DEFAULT_YEARS = (2017, 2018, 2019, 2020)
 
-_ALL = Window.partitionBy()
 
 
 def _money_sums(with_amount: bool = False) -> list:
@@ -50,7 +49,7 @@ def segment_share(net: DataFrame) -> DataFrame:
     return per.select(
         "segment",
         "n_orders",
-        count_ratio(F.col("_lines"), F.sum("_lines").over(_ALL), 2, scale=100).alias("line_pct"),
+        count_ratio(F.col("_lines"), grand_total(F.col("_lines")), 2, scale=100).alias("line_pct"),
     ).orderBy("segment")
 
 
@@ -62,7 +61,7 @@ def region_summary(net: DataFrame) -> DataFrame:
     return per.select(
         "region",
         "n_lines",
-        count_ratio(F.col("n_lines"), F.sum("n_lines").over(_ALL), 2, scale=100).alias("line_pct"),
+        count_ratio(F.col("n_lines"), grand_total(F.col("n_lines")), 2, scale=100).alias("line_pct"),
         "sales", "quantity", "discount", "profit",
     ).orderBy("region")
 
@@ -107,7 +106,7 @@ def _subcategory_table(net: DataFrame) -> DataFrame:
     per = net.groupBy("category", "sub_category").agg(*_money_sums(with_amount=True))
     return per.select(
         "category", "sub_category", "n_lines",
-        count_ratio(F.col("n_lines"), F.sum("n_lines").over(_ALL), 2, scale=100).alias("line_pct"),
+        count_ratio(F.col("n_lines"), grand_total(F.col("n_lines")), 2, scale=100).alias("line_pct"),
         "discount_amount", "quantity", "discount", "profit",
     )
 

@@ -8,36 +8,41 @@ run stopped midway is repaired by running it again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Rule = tuple[str, Callable[[], Column]]
+
 # Order-line rules, in the order they are reported: (reason, failing test).
-ORDER_LINE_RULES: tuple[tuple[str, Column], ...] = (
-    ("missing order_id", F.col("order_id").isNull()),
-    ("missing customer_id", F.col("customer_id").isNull()),
-    ("missing order_ts", F.col("order_ts").isNull()),
-    ("missing product_id", F.col("product_id").isNull()),
-    ("missing sales", F.col("sales").isNull()),
-    ("missing quantity", F.col("quantity").isNull()),
-    ("negative quantity", F.col("quantity") < 0),
-    ("discount out of range", (F.col("discount") < 0) | (F.col("discount") > 1)),
+# Tests are built when a job runs, since a Column needs an active session.
+ORDER_LINE_RULES: tuple[Rule, ...] = (
+    ("missing order_id", lambda: F.col("order_id").isNull()),
+    ("missing customer_id", lambda: F.col("customer_id").isNull()),
+    ("missing order_ts", lambda: F.col("order_ts").isNull()),
+    ("missing product_id", lambda: F.col("product_id").isNull()),
+    ("missing sales", lambda: F.col("sales").isNull()),
+    ("missing quantity", lambda: F.col("quantity").isNull()),
+    ("negative quantity", lambda: F.col("quantity") < 0),
+    ("discount out of range", lambda: (F.col("discount") < 0) | (F.col("discount") > 1)),
 )
 
-MANAGER_RULES: tuple[tuple[str, Column], ...] = (
-    ("missing area", F.col("area").isNull()),
-    ("missing branch", F.col("branch").isNull()),
+MANAGER_RULES: tuple[Rule, ...] = (
+    ("missing area", lambda: F.col("area").isNull()),
+    ("missing branch", lambda: F.col("branch").isNull()),
 )
 
 
-def _reason(rules: tuple[tuple[str, Column], ...]) -> Column:
+def _reason(rules: tuple[Rule, ...]) -> Column:
     expr = None
     for reason, failing in rules:
-        cond = F.coalesce(failing, F.lit(False))
+        cond = F.coalesce(failing(), F.lit(False))
         expr = F.when(cond, F.lit(reason)) if expr is None else expr.when(cond, F.lit(reason))
     return expr
 
 
-def split_valid(df: DataFrame, rules: tuple[tuple[str, Column], ...]) -> tuple[DataFrame, DataFrame]:
+def split_valid(df: DataFrame, rules: tuple[Rule, ...]) -> tuple[DataFrame, DataFrame]:
     """(valid rows, invalid rows with a ``reason`` column)."""
     tagged = df.withColumn("reason", _reason(rules))
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
