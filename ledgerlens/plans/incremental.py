@@ -33,7 +33,9 @@ from pyspark.sql import functions as F
 from ledgerlens.plans.tables import overwrite_partitions, try_read, write_table
 
 # Hash buckets of keys that have no natural partition (customers, regions).
-DEFAULT_BUCKETS = 64
+# A batch rewrites the buckets it touches, so the count trades rewrite size
+# against the number of partition folders each batch commits.
+DEFAULT_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,10 @@ class Rollup:
     table's partition columns; ``finalize`` turns net facts (returned
     orders removed) into result rows, partition columns included;
     ``columns`` is the result schema as a DDL string without partition
-    columns.
+    columns. ``helper_cols`` are partition columns that only place rows
+    and are dropped on read. With a ``key``, a batch merges only the keys
+    it touches into their partitions; without one it recomputes the
+    touched partitions whole.
     """
 
     name: str
@@ -52,6 +57,8 @@ class Rollup:
     facts: Callable[[DataFrame], DataFrame]
     finalize: Callable[[DataFrame], DataFrame]
     columns: str
+    helper_cols: tuple[str, ...] = ()
+    key: str | None = None
 
 
 def key_bucket(col: str, buckets: int = DEFAULT_BUCKETS):
@@ -83,6 +90,8 @@ CUSTOMER_METRICS = Rollup(
     finalize=_customer_finalize,
     columns="customer_id bigint, last_order_ts timestamp_ntz, frequency bigint, "
             "monetary decimal(38,4), n_lines bigint",
+    helper_cols=("bucket",),
+    key="customer_id",
 )
 
 
@@ -105,13 +114,21 @@ def _money_final(facts: DataFrame, *keys) -> list:
     ]
 
 
+def _month_key(date_col: str):
+    """yyyymm of a date, the partition of daily rows (a month of days per
+    partition keeps the table at a few dozen partitions per year)."""
+    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
+
+
 DAILY_NET_SALES = Rollup(
     name="daily_net_sales",
-    partition_cols=("order_date",),
-    facts=lambda lines: _money_facts(lines, F.to_date("order_ts").alias("order_date")),
-    finalize=lambda facts: facts.groupBy("order_date").agg(*_money_final(facts)).select(
-        "order_date", "n_orders", "n_lines", "sales", "profit"),
-    columns="n_orders bigint, n_lines bigint, sales decimal(38,4), profit decimal(38,4)",
+    partition_cols=("month_key",),
+    facts=lambda lines: _money_facts(lines, F.to_date("order_ts").alias("order_date")).withColumn(
+        "month_key", _month_key("order_date")),
+    finalize=lambda facts: facts.groupBy("month_key", "order_date").agg(*_money_final(facts)).select(
+        "month_key", "order_date", "n_orders", "n_lines", "sales", "profit"),
+    columns="order_date date, n_orders bigint, n_lines bigint, sales decimal(38,4), profit decimal(38,4)",
+    helper_cols=("month_key",),
 )
 
 REGION_SALES = Rollup(
@@ -121,6 +138,7 @@ REGION_SALES = Rollup(
     finalize=lambda facts: facts.groupBy("bucket", "region").agg(*_money_final(facts)).select(
         "bucket", "region", "n_lines", "sales", "quantity", "profit"),
     columns="region string, n_lines bigint, sales decimal(38,4), quantity bigint, profit decimal(38,4)",
+    helper_cols=("bucket",),
 )
 
 MONTHLY_SALES = Rollup(
@@ -147,6 +165,20 @@ def is_committed(spark: SparkSession, state_dir: str, batch_id: int) -> bool:
     return try_read(spark, f"{_paths(state_dir)['commits']}/batch_id={batch_id}") is not None
 
 
+def _partition_filter(parts: list[str], touched: list[tuple]):
+    """A static filter on partition columns selecting the touched partitions
+    (pruned at the scan, so untouched partitions are never read)."""
+    if len(parts) == 1:
+        return F.col(parts[0]).isin([v[0] for v in touched])
+    cond = F.lit(False)
+    for values in touched:
+        match = F.lit(True)
+        for c, v in zip(parts, values):
+            match = match & (F.col(c) == F.lit(v))
+        cond = cond | match
+    return cond
+
+
 def apply_batch(spark: SparkSession, rollup: Rollup, state_dir: str, lines: DataFrame,
                 returns: DataFrame, batch_id: int) -> None:
     """Apply one batch of new lines and returns to the rollup in ``state_dir``.
@@ -163,33 +195,48 @@ def apply_batch(spark: SparkSession, rollup: Rollup, state_dir: str, lines: Data
     facts = spark.read.parquet(p["facts"])
     all_returns = spark.read.parquet(p["returns"]).select("order_id")
     batch_facts = facts.where(F.col("batch_id") == batch_id)
-    returned_here = spark.read.parquet(f"{p['returns']}/batch_id={batch_id}")
-    touched_rows = (
-        batch_facts.select(*parts)
-        .unionByName(facts.join(returned_here, "order_id", "left_semi").select(*parts))
-        .distinct()
-        .collect()
-    )
-    if touched_rows:
-        # The touched set is bounded by the number of partitions (months,
-        # days or hash buckets), not by the data, so it is safe to collect.
-        touched = [tuple(r) for r in touched_rows]
-        cond = F.lit(False)
-        for values in touched:
-            match = F.lit(True)
-            for c, v in zip(parts, values):
-                match = match & (F.col(c) == F.lit(v))
-            cond = cond | match
-        net_facts = facts.where(cond).join(all_returns, "order_id", "left_anti")
-        result = rollup.finalize(net_facts).persist()
-        present = {tuple(r) for r in result.select(*parts).distinct().collect()}
+    returned_facts = facts.join(
+        spark.read.parquet(f"{p['returns']}/batch_id={batch_id}"), "order_id", "left_semi")
+    # The touched set is bounded by the number of partitions (months or
+    # hash buckets), not by the data, so it is safe to collect.
+    touched = [
+        tuple(r) for r in batch_facts.select(*parts)
+        .unionByName(returned_facts.select(*parts)).distinct().collect()
+    ]
+    if touched:
+        in_touched = _partition_filter(parts, touched)
+        net_facts = facts.where(in_touched)
+        if rollup.key:
+            # Merge: recompute only the keys this batch changed and keep the
+            # other rows of their partitions as they are. The new partitions
+            # are staged first because the overwrite replaces the files the
+            # merge reads.
+            keys = batch_facts.select(rollup.key).unionByName(
+                returned_facts.select(rollup.key)).distinct()
+            fresh = rollup.finalize(
+                net_facts.join(keys, rollup.key, "left_semi").join(all_returns, "order_id", "left_anti"))
+            current = try_read(spark, p["table"])
+            if current is not None:
+                kept = current.where(in_touched).join(keys, rollup.key, "left_anti")
+                fresh = kept.unionByName(fresh.select(*kept.columns))
+            staged = f"{state_dir}/_staged/batch_id={batch_id}"
+            write_table(fresh, staged, partition_by=parts)
+            result = try_read(spark, staged)
+        else:
+            result = rollup.finalize(net_facts.join(all_returns, "order_id", "left_anti"))
+            result = result.persist()
+        present = (
+            set() if result is None
+            else {tuple(r) for r in result.select(*parts).distinct().collect()}
+        )
         if present:
             overwrite_partitions(result, p["table"], parts)
         empty = spark.createDataFrame([], rollup.columns)
         for values in set(touched) - present:
             sub = "/".join(f"{c}={v}" for c, v in zip(parts, values))
             write_table(empty, f"{p['table']}/{sub}")
-        result.unpersist()
+        if result is not None:
+            result.unpersist()
     write_table(spark.createDataFrame([(batch_id,)], "applied bigint"),
                 f"{p['commits']}/batch_id={batch_id}")
 
@@ -200,7 +247,7 @@ def read_rollup(spark: SparkSession, rollup: Rollup, state_dir: str) -> DataFram
     cols = [c.strip().split(" ")[0] for c in rollup.columns.split(",")]
     if table is None:
         return spark.createDataFrame([], rollup.columns)
-    keep = [c for c in table.columns if c != "bucket"]
+    keep = [c for c in table.columns if c not in rollup.helper_cols]
     return table.select(*[c for c in keep if c in cols or c in rollup.partition_cols])
 
 
