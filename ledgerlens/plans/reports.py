@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import approx, customers, products, rfm, sales, stats
 from ledgerlens.operators.net import exclude_returns
-from ledgerlens.session import apply_runtime_defaults
+from ledgerlens.session import apply_runtime_defaults, materialize
 from ledgerlens.sources import read_managers, read_order_lines, read_order_returns
 
 
@@ -28,11 +28,14 @@ def load_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.rfm_metrics(load_net(spark, data_dir))
+    """Per-customer metrics, written once: the rank computations read them
+    several times, and re-deriving them would rescan the order lines."""
+    return materialize(spark, rfm.rfm_metrics(load_net(spark, data_dir)))
 
 
 def load_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.rfm_scores(load_metrics(spark, data_dir))
+    """Per-customer scores, written once for the reports built on them."""
+    return materialize(spark, rfm.rfm_scores(load_metrics(spark, data_dir)))
 
 
 def load_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

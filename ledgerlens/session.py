@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from types import ModuleType
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings the plans are designed around: adaptive execution
 # re-plans joins from real sizes (a size-checked broadcast of small sides),
@@ -48,6 +48,20 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used for tables that several branches of one plan read (the customer
+    metrics feed three rank computations and their joins back): every
+    branch then scans the written table instead of recomputing it from the
+    order lines, and a lost executor restarts from the written files.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
