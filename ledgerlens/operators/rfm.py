@@ -191,8 +191,11 @@ def bucket_by_cuts(value: Column, cuts: Sequence[float] = DEFAULT_CUTS, prefix:
     return expr.otherwise(F.lit(f"{prefix}{len(cuts) + 1}"))
 
 
-def _group_counts(labelled: DataFrame, label: str) -> DataFrame:
-    counts = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("n_customers"))
+def _group_counts(labelled: DataFrame, label: str, weight: str | None = None) -> DataFrame:
+    """Customers per label and their percentage; ``weight`` names a column
+    holding how many customers each row stands for (default one)."""
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = labelled.groupBy(label).agg(n.cast("long").alias("n_customers"))
     total = grand_total(F.col("n_customers"))
     return counts.select(
         label, "n_customers", (F.col("n_customers") * 100.0 / total).alias("pct")
@@ -209,12 +212,17 @@ def frequency_value_groups(metrics: DataFrame, cuts: Sequence[float] = DEFAULT_C
 def frequency_rank_groups(lines: DataFrame, cuts: Sequence[float] = DEFAULT_CUTS) -> DataFrame:
     """Bucket customers into F1..F4 by the rounded percent rank of their order
     count over ``lines`` as given (callers pass all lines, returns included),
-    count each bucket; sorted by group."""
+    count each bucket; sorted by group.
+
+    The group depends on the frequency value alone, so the counts are read
+    off the distinct-value rank table (each value weighted by its tied
+    customers) without joining ranks back to every customer.
+    """
     freq = lines.groupBy("customer_id").agg(F.count_distinct("order_id").alias("frequency"))
-    ranked = strictly_below(freq, "frequency", "_f")
-    h = rank_hundredths(F.col("_f_below"), F.col("_f_n"))
-    labelled = ranked.select(bucket_by_cuts(h / 100.0, cuts).alias("f_group"))
-    return _group_counts(labelled, "f_group").orderBy("f_group")
+    ranks = value_ranks(freq, "frequency")
+    h = rank_hundredths(F.col("below"), F.col("n"))
+    labelled = ranks.select(bucket_by_cuts(h / 100.0, cuts).alias("f_group"), "ties")
+    return _group_counts(labelled, "f_group", weight="ties").orderBy("f_group")
 
 
 def monetary_quartiles(metrics: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:

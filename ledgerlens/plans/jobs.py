@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import customers, products, rfm, sales, stats
 from ledgerlens.operators.net import exclude_returns
 from ledgerlens.plans.tables import default_job_dir, read_table, try_read, write_table
-from ledgerlens.session import apply_runtime_defaults
+from ledgerlens.session import apply_runtime_defaults, materialize
 from ledgerlens.sources import ingest
 from ledgerlens.sources.tables import read_managers, read_order_lines, read_order_returns
 
@@ -82,18 +82,24 @@ def _net(spark: SparkSession, data_dir: str, out: str, reuse: bool) -> DataFrame
     return exclude_returns(read_order_lines(spark, data_dir), read_order_returns(spark, data_dir))
 
 
+def _scored(spark: SparkSession, net: DataFrame) -> DataFrame:
+    """Scores from net lines; the metrics are written once because the three
+    rank computations each read them."""
+    return rfm.rfm_scores(materialize(spark, rfm.rfm_metrics(net)))
+
+
 def rfm_score_snapshot(spark: SparkSession, data_dir: str, job_dir: str | None = None,
         reuse: bool = False) -> DataFrame:
     """Score every customer (RFM values, rounded ranks, 1-4 scores) and
     replace the customer score table whole. Returns the score table."""
     out = _dir(spark, data_dir, job_dir, "rfm_score_snapshot")
-    scores = rfm.rfm_scores(rfm.rfm_metrics(_net(spark, data_dir, out, reuse)))
+    scores = _scored(spark, _net(spark, data_dir, out, reuse))
     return _publish(spark, scores, f"{out}/rfm_scores")
 
 
 def _scores(spark: SparkSession, data_dir: str, out: str, reuse: bool) -> DataFrame:
     table = try_read(spark, f"{out}/rfm_scores") if reuse else None
-    return table if table is not None else rfm.rfm_scores(rfm.rfm_metrics(_net(spark, data_dir, out, reuse)))
+    return table if table is not None else _scored(spark, _net(spark, data_dir, out, reuse))
 
 
 def customer_tiers(spark: SparkSession, data_dir: str, job_dir: str | None = None,
@@ -180,7 +186,7 @@ def rfm_effect_views(spark: SparkSession, data_dir: str, job_dir: str | None = N
     (``rfm_scores`` and ``rfm_effect_totals`` temporary views over written
     tables); re-publishing replaces both. Returns the effect totals."""
     out = _dir(spark, data_dir, job_dir, "rfm_effect_views")
-    scores = _publish(spark, rfm.rfm_scores(rfm.rfm_metrics(_net(spark, data_dir, out, reuse))),
+    scores = _publish(spark, _scored(spark, _net(spark, data_dir, out, reuse)),
                       f"{out}/published/rfm_scores")
     totals = _publish(spark, rfm.rfm_effect_totals(scores), f"{out}/published/rfm_effect_totals")
     scores.createOrReplaceTempView("rfm_scores")

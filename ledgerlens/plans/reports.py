@@ -292,7 +292,7 @@ def first_purchase_hour_weekday(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _net_and_tiers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     net = load_net(spark, data_dir)
-    return net, rfm.customer_tiers(rfm.rfm_scores(rfm.rfm_metrics(net)))
+    return net, rfm.customer_tiers(rfm.rfm_scores(materialize(spark, rfm.rfm_metrics(net))))
 
 
 def discount_sensitivity_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
