@@ -82,6 +82,18 @@ def _net(spark: SparkSession, data_dir: str, out: str, reuse: bool) -> DataFrame
     return exclude_returns(read_order_lines(spark, data_dir), read_order_returns(spark, data_dir))
 
 
+def _written_net(spark: SparkSession, data_dir: str, out: str, reuse: bool) -> DataFrame:
+    """Net lines as a written table: the one an earlier job of the run wrote
+    (``reuse``), else written here once. Jobs that derive many reports from
+    net lines scan this table (column-pruned) instead of repeating the
+    anti join against the returns, a full shuffle of the lines at scale."""
+    table = try_read(spark, f"{out}/net_order_lines") if reuse else None
+    if table is not None:
+        return table
+    net = exclude_returns(read_order_lines(spark, data_dir), _returned_ids(spark, data_dir, out, reuse))
+    return _publish(spark, net, f"{out}/net_order_lines")
+
+
 def _scored(spark: SparkSession, net: DataFrame) -> DataFrame:
     """Scores from net lines; the metrics are written once because the three
     rank computations each read them."""
@@ -131,7 +143,7 @@ def sales_eda_report(spark: SparkSession, data_dir: str, job_dir: str | None = N
     year, top and bottom product groups and the region summary. Returns the
     region summary."""
     out = _dir(spark, data_dir, job_dir, "sales_eda_report")
-    net = _net(spark, data_dir, out, reuse)
+    net = _written_net(spark, data_dir, out, reuse)
     write_table(sales.sales_totals(net), f"{out}/eda/sales_totals")
     write_table(sales.segment_share(net), f"{out}/eda/segment_share")
     write_table(sales.monthly_orders_yoy(net), f"{out}/eda/monthly_orders_yoy")
@@ -147,10 +159,10 @@ def tier_action_report(spark: SparkSession, data_dir: str, job_dir: str | None =
     sub-category, cohort and first-purchase reports. Returns discount
     sensitivity per tier."""
     out = _dir(spark, data_dir, job_dir, "tier_action_report")
-    net = _net(spark, data_dir, out, reuse)
-    tiers = _tiers(spark, data_dir, out, reuse)
-    if not reuse:
-        tiers = _publish(spark, tiers, f"{out}/customer_tiers")
+    net = _written_net(spark, data_dir, out, reuse)
+    tiers = try_read(spark, f"{out}/customer_tiers") if reuse else None
+    if tiers is None:
+        tiers = _publish(spark, rfm.customer_tiers(_scored(spark, net)), f"{out}/customer_tiers")
     lines = read_order_lines(spark, data_dir)
     reports = {
         "delivery_mode_by_tier": customers.delivery_mode_by_tier(net, tiers),

@@ -55,9 +55,14 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     metrics feed three rank computations and their joins back): every
     branch then scans the written table instead of recomputing it from the
     order lines, and a lost executor restarts from the written files.
+
+    A session that names no shared folder gets ``df`` back unchanged: the
+    same result, recomputed per branch, rather than a machine-local copy.
     """
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
+        if not spark.conf.get("spark.checkpoint.dir", None):
+            return df
         sc.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
     return df.checkpoint(eager=True)
 
