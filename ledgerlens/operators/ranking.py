@@ -25,9 +25,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets per e-fold of |value|: 32 gives about 3% wide buckets, at most
-# 2 * 32 * 710 + 1 buckets for any double, in practice a few hundred.
-BUCKETS_PER_EFOLD = 32
+# Buckets per e-fold of |value|: 128 gives buckets under 1% wide, so the
+# densest bucket (one window task) holds well under 1% of the distinct
+# values of a smooth distribution; at most 2 * 128 * 710 + 1 buckets for
+# any double, in practice a few thousand.
+BUCKETS_PER_EFOLD = 128
 
 
 def value_bucket(value: Column, per_efold: int = BUCKETS_PER_EFOLD) -> Column:
