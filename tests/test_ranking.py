@@ -52,3 +52,15 @@ def test_scores_follow_the_quarter_boundaries(spark):
     df = spark.createDataFrame([(h,) for h in (0, 24, 25, 50, 51, 75, 76, 100)], "h long")
     got = [r[0] for r in df.select(ranking.score_from_hundredths(F.col("h"))).collect()]
     assert got == [1, 1, 2, 2, 3, 3, 4, 4]
+
+
+def test_value_ranks_exact_for_dense_values_across_bucket_edges(spark):
+    """Many close money amounts spanning several magnitudes: neighbours that
+    fall in different buckets must still rank in value order."""
+    from decimal import Decimal
+    rnd = random.Random(11)
+    values = [Decimal(rnd.randint(0, 5_000_000)) / Decimal(10_000) for _ in range(2000)]
+    values += [Decimal("0.0001") * k for k in range(1, 200)] + [Decimal("-0.0001"), Decimal("0")]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v decimal(18,4)")
+    got = {r["v"]: (r["below"], r["ties"], r["n"]) for r in ranking.value_ranks(df, "v").collect()}
+    assert got == _brute_below(values)
