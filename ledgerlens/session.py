@@ -31,6 +31,29 @@ def apply_runtime_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+_STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_STATE_STORE = (
+    "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+)
+_ROCKSDB_STATE_STORE = (
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+)
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    De-duplicating on row_id without a watermark keeps every key seen so
+    far; the default provider holds all of them in executor memory, while
+    RocksDB keeps them on local disk and checkpoints them to the stream's
+    checkpoint folder. Takes effect for queries started afterwards (a
+    restarted query keeps the provider recorded in its checkpoint).
+    """
+    current = spark.conf.get(_STATE_STORE_KEY, None)
+    if current in (None, "", _DEFAULT_STATE_STORE):
+        spark.conf.set(_STATE_STORE_KEY, _ROCKSDB_STATE_STORE)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and streaming checkpoints.
 

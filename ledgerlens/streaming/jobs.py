@@ -10,7 +10,7 @@ days) are handled by recomputing the touched partitions, not by
 watermarks, so nothing is ever dropped as late.
 
 The order-line ingest stream de-duplicates on row_id in the streaming
-state store (RocksDB-backed on large clusters), so a copy delivered much
+state store (RocksDB-backed), so a copy delivered much
 later is still recognised, and appends through the exactly-once file sink.
 """
 
@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.plans import incremental
 from ledgerlens.plans.incremental import Rollup
+from ledgerlens.session import use_disk_backed_state
 from ledgerlens.sources.ingest import ORDER_LINE_RULES, split_valid
 from ledgerlens.sources.schemas import ORDER_LINES_SCHEMA, ORDER_RETURNS_SCHEMA
 
@@ -95,8 +96,11 @@ def order_lines_stream_ingest(spark: SparkSession, lines_dir: str, clean_dir: st
     """Ingest landing order-line files: quarantine invalid rows with a reason
     and append each valid row_id once, however late a copy arrives.
 
-    Returns the (clean, quarantine) streaming queries.
+    Returns the (clean, quarantine) streaming queries. The row_id state
+    grows with every distinct line, so it is kept in RocksDB
+    (:func:`ledgerlens.session.use_disk_backed_state`).
     """
+    use_disk_backed_state(spark)
     raw = (
         spark.readStream.schema(ORDER_LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
