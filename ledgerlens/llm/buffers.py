@@ -104,26 +104,32 @@ def _tables(kind: str) -> tuple[np.ndarray, np.ndarray]:
     return lower, inside
 
 
-def words(data: np.ndarray, offsets: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of every row, ASCII letters folded to lower case.
+def word_spans(data: np.ndarray, offsets: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word of every row, and the rows' offsets among them.
 
     ``kind`` is ``"alnum"`` (runs of ASCII letters, digits and non-ASCII
     characters) or ``"space"`` (runs of anything but ASCII white space).
-    Returns ``(hashes, word_offsets)``: the words of row ``i`` are
-    ``hashes[word_offsets[i]:word_offsets[i + 1]]``.
     """
     if not len(data):
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    lower, inside = _tables(kind)
-    data = lower[data]
-    mask = inside[data]
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(len(offsets), np.int64)
+    mask = _tables(kind)[1][data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     before = np.concatenate(([False], mask[:-1]))
     starts = np.flatnonzero(mask & (~before | first[:-1]))
     after = np.concatenate((mask[1:], [False]))
     ends = np.flatnonzero(mask & (~after | first[1:])) + 1
-    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def words(data: np.ndarray, offsets: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word of every row, ASCII letters folded to lower case.
+
+    Words are those of :func:`word_spans`. Returns ``(hashes, word_offsets)``:
+    the words of row ``i`` are ``hashes[word_offsets[i]:word_offsets[i + 1]]``.
+    """
+    starts, ends, rows = word_spans(data, offsets, kind)
+    return span_hashes(_tables(kind)[0][data], starts, ends), rows
 
 
 def windows(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -151,3 +157,23 @@ def windows(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndar
                 value = value + h * np.uint64((_BASE * (2 * k + 1) ** 3) & _MASK)
         result[out_offsets[row]] = mix(np.array([value]))[0]
     return result, out_offsets
+
+
+class Sequences:
+    """Hashes of any stretch of a long list of word hashes, each in constant time."""
+
+    def __init__(self, hashes: np.ndarray):
+        n = len(hashes)
+        self._total = np.zeros(n + 1, np.uint64)
+        np.cumsum(hashes * _power_table(_BASE, n), out=self._total[1:])
+        self._back = _power_table(pow(_BASE, -1, 1 << 64), n + 1)
+
+    def span(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the words from ``start`` to before ``end``."""
+        return mix((self._total[end] - self._total[start]) * self._back[start] + (end - start).astype(np.uint64))
+
+    def without(self, word: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The same, as if ``word`` were not there."""
+        after = (self._total[end] - self._total[word + 1]) * self._back[1]
+        before = self._total[word] - self._total[start]
+        return mix((before + after) * self._back[start] + (end - start - 1).astype(np.uint64))
