@@ -11,8 +11,9 @@
    Pairs whose estimate is clearly too low are not looked at further.
 4. The other pairs are checked on their full shingle sets.
 5. Where a bucket still holds several components, the members outside the
-   pivot's component are compared with the bucket's other members as well, so
-   no pair that shares a band is missed although no bucket emits all pairs.
+   first one are compared with all members on their full sets, block against
+   block. So no pair that shares a band is missed, although no bucket emits
+   all pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ from ledgerlens.session import materialize
 _BANDS, _ROWS = 32, 4
 _SAMPLES = _BANDS * _ROWS
 _SKETCH_WORDS = 8
+
+#: Documents whose full sets are compared at once.
+_BLOCK = 128
 _SKETCH_BITS = 64 * _SKETCH_WORDS
 
 _SEEDS = mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64))
@@ -107,8 +111,8 @@ def _distance(a: str, b: str) -> Column:
     return reduce(lambda x, y: x + y, (F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in _SKETCH))
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose full shingle sets are similar enough."""
+def _shingles_of(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
+    """The full shingle set of each document in ``ids``: ``id, shingles``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,22 +121,74 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: i
                 ends = np.concatenate(([0], np.cumsum([len(x) for x in each])))
                 values = np.concatenate(each).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").cast(pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))],
-                    ["doc_id", "shingles"],
+                    [part.column("id").cast(pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))],
+                    ["id", "shingles"],
                 )
 
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    known = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles array<bigint>")
-    known = materialize(docs.sparkSession, known)
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
+    return texts.mapInArrow(sets, "id long, shingles array<bigint>")
+
+
+def _confirmed(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a, b``) whose full shingle sets are similar enough."""
     both = F.size(F.array_intersect("x", "y"))
     return (
-        pairs.join(known.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-        .join(known.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+        pairs.join(known.toDF("b", "y"), "b").join(known.toDF("a", "x"), "a")
         .where(100 * both >= percent * (F.size("x") + F.size("y") - both))
         .select("a", "b")
     )
 
 
+def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of the bands that still hold several components.
+
+    Adds each member's ``component`` and the band's first one, ``main``.
+    """
+    members = members.join(found.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = members.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("_last")).where("main < _last")
+    return members.join(mixed.drop("_last"), "band")
+
+
+def linked_between(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions (in ``left``, in ``right``) of similar sets, by exact counts of all pairs."""
+    sizes = [np.array([len(x) for x in side]) for side in (left, right)]
+    values, which = np.unique(np.concatenate(left), return_inverse=True)
+    rows = np.zeros((len(left), len(values)), np.float32)
+    rows[np.repeat(np.arange(len(left)), sizes[0]), which] = 1
+    found = []
+    for shingles in right:
+        at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
+        found.append(rows[:, at[values[at] == shingles]].sum(axis=1))
+    both = np.stack(found, axis=1)
+    return np.nonzero(100 * both >= percent * (sizes[0][:, None] + sizes[1] - both))
+
+
+def _compared_in_blocks(rest: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Links between members outside a band's first component and all its members.
+
+    Full sets are compared block against block; only links come out.
+    """
+    members = rest.groupBy("main", "id").agg(F.max(F.col("component") != F.col("main")).alias("outside"))
+    counts = members.groupBy("main").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
+    blocks = (
+        members.join(counts, "main").join(known, "id")
+        .groupBy("main", "outside", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
+        .agg(F.collect_list("id").alias("ids"), F.collect_list("shingles").alias("sets"))
+    )
+    blocks = materialize(rest.sparkSession, blocks)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ids_a, a, ids_b, b = (batch.column(c).slice(i, 1).flatten() for c in ("ids_a", "sets_a", "ids_b", "sets_b"))
+                near, far = linked_between([x.values.to_numpy() for x in a], [x.values.to_numpy() for x in b], percent)
+                yield pa.RecordBatch.from_arrays([ids_a.take(pa.array(near)), ids_b.take(pa.array(far))], ["a", "b"])
+
+    left = blocks.where("outside").select("main", F.col("ids").alias("ids_a"), F.col("sets").alias("sets_a"))
+    right = blocks.select("main", F.col("ids").alias("ids_b"), F.col("sets").alias("sets_b"))
+    return left.join(right, "main").drop("main").mapInArrow(compare, "a long, b long").where("a != b")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents of ``docs`` (``doc_id, text``) that are near copies.
 
@@ -160,30 +216,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     members = classes.select("id", F.explode("bands").alias("band"))
     pivots = members.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("_last")).where("pivot < _last")
     members = materialize(spark, members.join(pivots.drop("_last"), "band"))
-    pairs = (
-        members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-        .join(sketches.select(F.col("id").alias("a"), F.col("odd").alias("x")), "a")
-        .join(sketches.select(F.col("id").alias("b"), F.col("odd").alias("y")), "b")
-        .where(_distance("x", "y") <= limit)
-        .select("a", "b")
-    )
-    links = materialize(spark, _confirmed(docs, materialize(spark, pairs), shingle_words, percent))
-    found = connected_components(links)
-
-    labelled = members.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("_last")).where("main < _last")
-    rest = materialize(spark, labelled.join(mixed.drop("_last"), "band").join(sketches, "id"))
-    pairs = (
-        rest.where("component != main and id != pivot").alias("l")
-        .join(rest.where("id != pivot").alias("r"), "band")
-        .where("l.component != r.component and (r.component = r.main or l.id < r.id)")
-        .where(_distance("l.odd", "r.odd") <= limit)
-        .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
-        .distinct()
-    )
-    pairs = materialize(spark, pairs)
-    if not pairs.isEmpty():
-        links = links.union(_confirmed(docs, pairs, shingle_words, percent))
+    known = materialize(spark, _shingles_of(docs, members.select("id").distinct(), shingle_words))
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        """Links among ``pairs`` (``a, b``), by their sketches and then their sets."""
+        likely = (
+            pairs.distinct().join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
+            .where(_distance("x", "y") <= limit).select("a", "b")
+        )
+        return materialize(spark, _confirmed(likely, known, percent))
+
+    links = confirm(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
+    rest = materialize(spark, _undecided(members.drop("pivot"), connected_components(links)))
+    if not rest.isEmpty():
+        links = links.union(_compared_in_blocks(rest, known, percent))
     same_id = rows.join(classes.select(*digest, "id"), digest).where("doc_id != id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     found = connected_components(links.union(same_id))
     component = F.coalesce("component", "doc_id")
