@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.buffers import Sequences, byte_view, chunks, mix, words
+from ledgerlens.llm.tables import stored
 from ledgerlens.session import materialize
 
 #: What names a text: its id, and a hash of it in case that an id is given twice.
@@ -141,9 +142,9 @@ def repeated_lines(texts: DataFrame, least_words: int = 5) -> DataFrame:
     """
     spark = texts.sparkSession
     place = F.struct(*_PLACE)
-    every = materialize(spark, _hashed_lines(texts, least_words))
+    every = stored(_hashed_lines(texts, least_words), "hashed-lines")
     distinct = every.groupBy("whole").agg(F.min(place).alias("first"), F.count("*").alias("n"), *[F.first(c).alias(c) for c in _HALVES])
-    distinct = materialize(spark, distinct)
+    distinct = stored(distinct, "distinct-lines")
     halves = distinct.select("first", F.explode(F.array(*_HALVES)).alias("half")).where("half is not null")
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     candidates = halves.join(shared, "half", "left_semi").select("first.*").distinct()
