@@ -98,7 +98,7 @@ def _tables(kind: str) -> tuple[np.ndarray, np.ndarray]:
     inside = np.ones(256, bool)
     if kind == "alnum":  # digits, ASCII letters and everything beyond ASCII
         inside[:128] = False
-        inside[48:58] = inside[97:123] = True
+        inside[48:58] = inside[65:91] = inside[97:123] = True
     else:  # all but space, tab, line ends, vertical tab and form feed
         inside[[32, 9, 10, 11, 12, 13]] = False
     return lower, inside
