@@ -2,7 +2,7 @@
 
 Exact distinct counts and order statistics need a shuffle of every
 distinct key; these variants keep fixed-size sketches per group instead
-(HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for
+(HyperLogLog sketches for distinct counts, Greenwald-Khanna summaries for
 quantiles), merged map-side, so their cost stays flat as the data grows.
 """
 
@@ -13,25 +13,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation: 1% keeps every estimate
-# well within 5% of the exact count.
-DEFAULT_RSD = 0.01
+# Base-2 logarithm of a sketch's size: 14 gives a standard error below 1%,
+# and counts of small groups are exact or nearly so.
+DEFAULT_LOG_SIZE = 14
 
 # Quantile summary accuracy: rank error at most n / accuracy.
 DEFAULT_ACCURACY = 10_000
 
 
-def approx_orders_per_region(net: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_orders_per_region(net: DataFrame, log_size: int = DEFAULT_LOG_SIZE) -> DataFrame:
     """Per region as stored: estimated distinct net orders."""
     return net.groupBy("region").agg(
-        F.approx_count_distinct("order_id", rsd).cast("double").alias("n_orders_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", log_size)).cast("double").alias("n_orders_est")
     )
 
 
-def approx_monthly_active_customers(net: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_monthly_active_customers(net: DataFrame, log_size: int = DEFAULT_LOG_SIZE) -> DataFrame:
     """Per 'yyyy-MM' month: estimated distinct customers with a net line."""
     return net.groupBy(F.date_format("order_ts", "yyyy-MM").alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("n_customers_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_size)).cast("double").alias("n_customers_est")
     )
 
 

@@ -179,3 +179,18 @@ def area_workload(managers: DataFrame, net: DataFrame, keep_empty: bool = False)
         "n_customers",
         count_ratio(F.col("n_customers"), F.col("n_branches"), 0).alias("customers_per_branch"),
     ).orderBy(F.col("orders_per_branch").desc(), F.col("customers_per_branch").desc())
+
+
+def returns_by_reason(lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per return reason and sub-category: returned orders, their lines and sales.
+
+    Reasons are compared in lower case and without trailing spaces; a null
+    reason is one of its own. An order logged under several reasons counts
+    in full under each.
+    """
+    reasons = returns.select("order_id", F.rtrim(F.lower("return_reason")).alias("reason")).distinct()
+    per_order = lines.groupBy("order_id", "category", "sub_category").agg(F.count("*").alias("n_lines"), F.sum("sales").alias("sales"))
+    return (
+        per_order.join(reasons, "order_id").groupBy("reason", "category", "sub_category")
+        .agg(F.count("*").alias("n_orders"), F.sum("n_lines").alias("n_lines"), F.sum("sales").cast("decimal(38,4)").alias("sales"))
+    )

@@ -186,13 +186,17 @@ def apply_batch(spark: SparkSession, rollup: Rollup, state_dir: str, lines: Data
     Idempotent: running the same batch id again, whole or after a stop,
     leaves the same table.
     """
+    if is_committed(spark, state_dir, batch_id):
+        return
     p = _paths(state_dir)
     parts = list(rollup.partition_cols)
     write_table(rollup.facts(lines), f"{p['facts']}/batch_id={batch_id}", partition_by=parts)
     write_table(returns.select("order_id").where(F.col("order_id").isNotNull()).distinct(),
                 f"{p['returns']}/batch_id={batch_id}")
 
-    facts = spark.read.parquet(p["facts"])
+    # Declared, because a log that holds only returns so far has no files.
+    schema = rollup.facts(lines).schema.add("batch_id", "int")
+    facts = spark.read.schema(schema).parquet(p["facts"])
     all_returns = spark.read.parquet(p["returns"]).select("order_id")
     batch_facts = facts.where(F.col("batch_id") == batch_id)
     returned_facts = facts.join(
@@ -211,16 +215,22 @@ def apply_batch(spark: SparkSession, rollup: Rollup, state_dir: str, lines: Data
             # other rows of their partitions as they are. The new partitions
             # are staged first because the overwrite replaces the files the
             # merge reads.
+            staged = f"{state_dir}/_staged/batch_id={batch_id}"
+            ready = f"{state_dir}/_ready/batch_id={batch_id}"
             keys = batch_facts.select(rollup.key).unionByName(
                 returned_facts.select(rollup.key)).distinct()
             fresh = rollup.finalize(
                 net_facts.join(keys, rollup.key, "left_semi").join(all_returns, "order_id", "left_anti"))
-            current = try_read(spark, p["table"])
+            # A stop while partitions are replaced leaves the table without
+            # some of them; the staged copy is whole, so it is used again.
+            is_ready = try_read(spark, ready) is not None
+            current = None if is_ready else try_read(spark, p["table"])
             if current is not None:
                 kept = current.where(in_touched).join(keys, rollup.key, "left_anti")
                 fresh = kept.unionByName(fresh.select(*kept.columns))
-            staged = f"{state_dir}/_staged/batch_id={batch_id}"
-            write_table(fresh, staged, partition_by=parts)
+            if not is_ready:
+                write_table(fresh, staged, partition_by=parts)
+                write_table(spark.createDataFrame([(batch_id,)], "staged bigint"), ready)
             result = try_read(spark, staged)
         else:
             result = rollup.finalize(net_facts.join(all_returns, "order_id", "left_anti"))

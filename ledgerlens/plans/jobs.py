@@ -222,17 +222,26 @@ REFRESH_ORDER = (
 )
 
 
+def _open_run(spark: SparkSession, progress: str) -> int:
+    """Number of the refresh to work on: the last one if unfinished, else a new one."""
+    recorded = try_read(spark, progress)
+    last = None if recorded is None else recorded.groupBy("run").agg(F.collect_set("job").alias("jobs")).orderBy(F.desc("run")).first()
+    if last is None:
+        return 0
+    return last["run"] + int({name for name, _ in REFRESH_ORDER} <= set(last["jobs"]))
+
+
 def nightly_refresh(spark: SparkSession, data_dir: str, job_dir: str | None = None,
         reuse: bool = False) -> DataFrame:
     """Run every batch job in dependency order and return (job, n_rows).
 
-    After each job its row count is recorded under ``_refresh/``; a run
-    started again after a stop skips recorded jobs and reruns the
-    unfinished one from scratch (its writes overwrite). A full rebuild
-    uses a new job folder.
+    After each job its row count is recorded under ``_refresh/run=N``. A run
+    that was stopped is resumed: recorded jobs are skipped and the unfinished
+    one runs again from scratch (its writes overwrite). Once all jobs of a run
+    are recorded, the next call starts a new run over the current input.
     """
     out = _dir(spark, data_dir, job_dir, "nightly_refresh")
-    progress = f"{out}/_refresh"
+    progress = f"{out}/_refresh/run={_open_run(spark, f'{out}/_refresh')}"
     for name, job in REFRESH_ORDER:
         marker = try_read(spark, f"{progress}/job={name}")
         if marker is not None and marker.count() > 0:

@@ -444,3 +444,11 @@ RFM_SCORE_SNAPSHOT_SQL = RFM_SCORES_SQL
 CUSTOMER_GRADE_REPORT_SQL = GRADE_DISTRIBUTION_SQL
 SALES_EDA_REPORT_SQL = REGION_SUMMARY_SQL
 TIER_ACTION_REPORT_SQL = DISCOUNT_SENSITIVITY_BY_TIER_SQL
+
+RETURNS_BY_REASON_SQL = """
+WITH reasons AS (SELECT DISTINCT order_id, rtrim(lower(return_reason), ' ') AS reason FROM order_returns)
+SELECT reason, category, sub_category, count(DISTINCT order_id) AS n_orders, count(*) AS n_lines,
+       CAST(sum(sales) AS DECIMAL(38,4)) AS sales
+FROM order_lines JOIN reasons USING (order_id)
+GROUP BY ALL
+"""

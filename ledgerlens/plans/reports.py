@@ -85,6 +85,11 @@ def orders_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.orders_per_region(load_net(spark, data_dir))
 
 
+def returns_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned orders, lines and sales per return reason and sub-category."""
+    return sales.returns_by_reason(read_order_lines(spark, data_dir), read_order_returns(spark, data_dir))
+
+
 def monthly_lines_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net lines per month and year, 2017 to 2020."""
     return sales.monthly_lines_by_year(load_net(spark, data_dir))

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerlens.plans import incremental
 from ledgerlens.plans.incremental import Rollup
@@ -27,24 +28,28 @@ from ledgerlens.sources.ingest import ORDER_LINE_RULES, split_valid
 from ledgerlens.sources.schemas import ORDER_LINES_SCHEMA, ORDER_RETURNS_SCHEMA
 
 
-def _events(spark: SparkSession, lines_dir: str, returns_dir: str, files_per_batch: int) -> DataFrame:
+def _landed(spark: SparkSession, schema: StructType, folder: str, files_per_batch: int | None) -> DataFrame:
+    """Stream of the files in ``folder``: all new ones at once unless limited."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def _events(spark: SparkSession, lines_dir: str, returns_dir: str, files_per_batch: int | None) -> DataFrame:
     lines = (
-        spark.readStream.schema(ORDER_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(lines_dir)
+        _landed(spark, ORDER_LINES_SCHEMA, lines_dir, files_per_batch)
         .withColumn("_kind", F.lit("line"))
     )
     returns = (
-        spark.readStream.schema(ORDER_RETURNS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(returns_dir)
+        _landed(spark, ORDER_RETURNS_SCHEMA, returns_dir, files_per_batch)
         .select("order_id", F.lit("return").alias("_kind"))
     )
     return lines.unionByName(returns, allowMissingColumns=True)
 
 
 def start_rollup_stream(spark: SparkSession, rollup: Rollup, lines_dir: str, returns_dir: str,
-                        state_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
+                        state_dir: str, checkpoint_dir: str, files_per_batch: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Start a stream keeping ``rollup`` current in ``state_dir``.
 
@@ -91,7 +96,7 @@ def region_sales_stream(spark: SparkSession, lines_dir: str, returns_dir: str, s
 
 
 def order_lines_stream_ingest(spark: SparkSession, lines_dir: str, clean_dir: str, quarantine_dir: str,
-                              checkpoint_dir: str, files_per_batch: int = 1,
+                              checkpoint_dir: str, files_per_batch: int | None = None,
                               available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Ingest landing order-line files: quarantine invalid rows with a reason
     and append each valid row_id once, however late a copy arrives.
@@ -101,11 +106,7 @@ def order_lines_stream_ingest(spark: SparkSession, lines_dir: str, clean_dir: st
     (:func:`ledgerlens.session.use_disk_backed_state`).
     """
     use_disk_backed_state(spark)
-    raw = (
-        spark.readStream.schema(ORDER_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(lines_dir)
-    )
+    raw = _landed(spark, ORDER_LINES_SCHEMA, lines_dir, files_per_batch)
     valid, invalid = split_valid(raw, ORDER_LINE_RULES)
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     clean_q = (

@@ -76,3 +76,15 @@ def test_nightly_refresh_resumes_after_a_stop(spark, small_dir, tmp_path, monkey
     # Each recorded count equals a separate run of that job.
     counts = dict(whole)
     assert counts["net_order_lines"] == jobs.net_order_lines(spark, small_dir, str(tmp_path / "n")).count()
+
+
+def test_nightly_refresh_counts_new_rows_the_next_night(spark, small_dir, tmp_path, monkeypatch):
+    data = str(tmp_path / "data")
+    for table in ("order_lines", "order_returns", "managers"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").write.parquet(f"{data}/{table}.parquet")
+    chosen = ("order_lines_ingest", "net_order_lines")
+    monkeypatch.setattr(jobs, "REFRESH_ORDER", tuple(x for x in jobs.REFRESH_ORDER if x[0] in chosen))
+    first = dict(map(tuple, jobs.nightly_refresh(spark, data, str(tmp_path / "out")).collect()))
+    spark.read.parquet(f"{small_dir}/order_lines.parquet").write.mode("append").parquet(f"{data}/order_lines.parquet")
+    second = dict(map(tuple, jobs.nightly_refresh(spark, data, str(tmp_path / "out")).collect()))
+    assert second["net_order_lines"] == 2 * first["net_order_lines"]
