@@ -195,7 +195,7 @@ def apply_batch(spark: SparkSession, rollup: Rollup, state_dir: str, lines: Data
                 f"{p['returns']}/batch_id={batch_id}")
 
     # Declared, because a log that holds only returns so far has no files.
-    schema = rollup.facts(lines).schema.add("batch_id", "int")
+    schema = rollup.facts(lines).schema.add("batch_id", "integer")
     facts = spark.read.schema(schema).parquet(p["facts"])
     all_returns = spark.read.parquet(p["returns"]).select("order_id")
     batch_facts = facts.where(F.col("batch_id") == batch_id)

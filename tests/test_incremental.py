@@ -184,3 +184,32 @@ def test_stream_ingest_keeps_each_row_once(spark, tmp_path, landing):
     assert sorted(ids) == sorted(set(ids))
     bad = spark.read.parquet(str(tmp_path / "bad"))
     assert set(ids) | {r.row_id for r in bad.collect()} == {ln[0] for b in LINES for ln in b}
+
+
+def test_stop_while_the_table_is_replaced_loses_nobody(spark, tmp_path, monkeypatch):
+    state = str(tmp_path / "state")
+    batches = _batches(spark)
+    incremental.rfm_incremental_refresh(spark, state, batches[:1])
+    publish = incremental.overwrite_partitions
+
+    def stopped(df, path, parts):
+        """Old partitions are gone and the new ones not there yet."""
+        incremental.write_table(spark.createDataFrame([], df.schema), path, partition_by=parts)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(incremental, "overwrite_partitions", stopped)
+    with pytest.raises(RuntimeError):
+        incremental.rfm_incremental_refresh(spark, state, batches[1:2])
+    monkeypatch.setattr(incremental, "overwrite_partitions", publish)
+    resumed = incremental.rfm_incremental_refresh(spark, state, batches[1:2])
+    whole = incremental.rfm_incremental_refresh(spark, str(tmp_path / "whole"), batches[:2])
+    changed = {line[3] for line in LINES[1]}
+    assert {c: v for c, v in _customers(resumed).items() if c in changed} == {c: v for c, v in _customers(whole).items() if c in changed}
+
+
+def test_first_batch_may_hold_only_returns(spark, tmp_path):
+    batches = _batches(spark)
+    nothing = batches[0][1].limit(0)
+    early = [(0, nothing, batches[0][2].limit(0).union(batches[-1][2]))] + [(i + 1, lines, returns) for i, lines, returns in batches]
+    got = incremental.rfm_incremental_refresh(spark, str(tmp_path / "state"), early)
+    assert _customers(got) == _expected_customers()
