@@ -71,7 +71,10 @@ def _hashed_lines(texts: DataFrame, least_words: int) -> DataFrame:
 
 
 def _words_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """``lines`` (one place each) with ``words``, the hashes of their words."""
+    """``lines`` (one place each) with ``words``, the hashes of their words.
+
+    A line of a row that is in the table twice comes twice, which does no harm.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +94,7 @@ def _words_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
                 )
 
     wanted = lines.groupBy(*_NAME).agg(F.collect_list("line").alias("lines"))
-    return texts.join(wanted, _NAME).mapInArrow(read, f"{_PLACE_SCHEMA}, words array<bigint>").dropDuplicates(_PLACE)
+    return texts.join(wanted, _NAME).mapInArrow(read, f"{_PLACE_SCHEMA}, words array<bigint>")
 
 
 def _variants(lines: DataFrame) -> DataFrame:
