@@ -17,8 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.labels import TIER_LABELS
-from ledgerlens.functions.numeric import count_ratio, grand_total
+from ledgerlens.functions.labels import DEFAULT_THRESHOLDS, TIER_LABELS
+from ledgerlens.functions.numeric import count_ratio, grand_total, round_double
 
 # Segment values of the tier-by-segment table and their column names.
 DEFAULT_SEGMENTS = (("Consumer", "consumer"), ("Corporate", "corporate"), ("Home Office", "home_office"))
@@ -183,3 +183,25 @@ def order_repurchase_interval_by_tier(net: DataFrame, tiers: DataFrame) -> DataF
             F.coalesce(F.sum("_gaps"), F.lit(0)).cast("long").alias("n_gaps"),
         )
     )
+
+
+def upsell_targets(net: DataFrame, tiers: DataFrame, thresholds: Sequence[int] = DEFAULT_THRESHOLDS,
+                   tier_labels: Sequence[str] = TIER_LABELS) -> DataFrame:
+    """Every customer below the top tier: the next tier, the score points
+    missing to it, and when the next order is due: the mean interval between
+    orders of the customer's tier after their last order, in whole days."""
+    intervals = order_repurchase_interval_by_tier(net, tiers).select(
+        "tier", round_double(F.col("avg_interval_days"), 0).cast("int").alias("_days"))
+    place = F.col("tier_order")
+
+    def at_place(values: Sequence, position: Column) -> Column:
+        return F.element_at(F.array(*[F.lit(v) for v in values]), position)
+
+    below_top = tiers.where(place < len(tier_labels))
+    # One row per tier: at most len(tier_labels) rows to broadcast.
+    return below_top.join(F.broadcast(intervals), "tier", "left").select(
+        "customer_id", "tier",
+        at_place(tier_labels, place + 1).alias("next_tier"),
+        (at_place(thresholds, place) - F.col("total_score")).cast("int").alias("points_missing"),
+        F.date_add(F.to_date("last_order_ts"), F.col("_days")).alias("due_date"),
+    )

@@ -20,7 +20,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numeric import count_ratio, grand_total, round_double
+from ledgerlens.functions.numeric import count_ratio, grand_total, round_double, safe_ratio
 
 # Upper (exclusive) edges of discount bands grp_1 .. grp_5; the rest,
 # NULL discounts included, fall in grp_6.
@@ -220,3 +220,46 @@ def first_vs_repeat_orders(net: DataFrame) -> DataFrame:
             f"{side}_unit_sales", f"{side}_unit_profit", f"{side}_discount",
         ]
     return per.select(*out).orderBy(F.col("category").asc(), F.col("sub_category").desc())
+
+
+def discount_profit_by_region(net: DataFrame, edges: Sequence[float] = DEFAULT_BAND_EDGES) -> DataFrame:
+    """Per delivery region and discount band: lines, exact sales and profit,
+    and the margin: profit over the sales of the lines whose profit is known
+    (NULL if these are 0 or there are none)."""
+    per = net.groupBy("region", discount_band(edges).alias("discount_band")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("sales").cast("decimal(38,4)").alias("sales"),
+        F.sum("profit").cast("decimal(38,4)").alias("profit"),
+        F.sum(F.when(F.col("profit").isNotNull(), F.col("sales"))).alias("_base"),
+    )
+    return per.withColumn("margin", safe_ratio(F.col("profit"), F.col("_base"))).drop("_base")
+
+
+def order_products(net: DataFrame) -> DataFrame:
+    """The distinct products of every order: order_id, product_id."""
+    return net.select("order_id", "product_id").distinct()
+
+
+def products_bought_together(held: DataFrame) -> DataFrame:
+    """For every pair of products found in one order: the orders with both,
+    the orders with each, and the lift (how many times more often they meet
+    than two products bought independently would).
+
+    ``held`` is the result of :func:`order_products`; it is read four times,
+    so callers write it first.
+    """
+    pairs = (
+        held.select("order_id", F.col("product_id").alias("product_a"))
+        .join(held.select("order_id", F.col("product_id").alias("product_b")), "order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders"))
+    )
+    orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(
+            orders.select(F.col("product_id").alias(f"product_{side}"), F.col("_n").alias(f"n_orders_{side}")),
+            f"product_{side}")
+    all_orders = held.agg(F.count_distinct("order_id").cast("double")).scalar()
+    by_chance = F.col("n_orders_a").cast("double") * F.col("n_orders_b")
+    return pairs.select("product_a", "product_b", "n_orders", "n_orders_a", "n_orders_b",
+                        (F.col("n_orders") * all_orders / by_chance).alias("lift"))

@@ -12,7 +12,10 @@ Instead:
    and broadcast with a proven size bound;
 3. inside each bucket a partitioned window ranks the distinct values;
 4. ``below`` = entities with a strictly smaller value = bucket offset +
-   running count inside the bucket, joined back to the entities by value.
+   running count inside the bucket;
+5. a rank rounded to hundredths has at most 101 levels, so entities look
+   theirs up among the lowest values of the levels: nothing is joined back
+   by value.
 
 Because the bucket is a function of the value alone, a lost executor
 recomputes exactly the same buckets (no sampled range boundaries).
@@ -80,23 +83,23 @@ def value_ranks(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFram
     )
 
 
-def strictly_below(df: DataFrame, value: str, prefix: str) -> DataFrame:
-    """Add ``<prefix>_below`` (rows with a strictly smaller ``value``),
-    ``<prefix>_ties`` (rows with an equal value) and ``<prefix>_n`` (rows with
-    a non-null ``value``) to every row of ``df``.
+def step_table(levels: DataFrame, value: str, level: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """Lowest value of each level, as one sorted array ``steps`` per ``keys``.
 
-    Ties share the count, as in SQL ``rank``. Rows with a NULL value get
-    NULL counts. The join back is on the value itself; adaptive execution
-    broadcasts the value table when it is small (few distinct values, as
-    for recency and frequency) and splits hot values otherwise.
+    ``level`` is a whole number that never falls as ``value`` grows, such as
+    a percent rank in hundredths. It takes at most 101 values then, so the
+    arrays stay small however many distinct values ``levels`` holds.
     """
-    ranks = value_ranks(df, value).select(
-        F.col(value).alias("_v"),
-        F.col("below").alias(f"{prefix}_below"),
-        F.col("ties").alias(f"{prefix}_ties"),
-        F.col("n").alias(f"{prefix}_n"),
+    lowest = levels.groupBy(*keys, level.cast("int").alias("_level")).agg(F.min(value).alias("_v"))
+    return lowest.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct(F.col("_v").alias("v"), F.col("_level").alias("level")))).alias("steps")
     )
-    return df.join(ranks, df[value].eqNullSafe(ranks["_v"]), "left").drop("_v")
+
+
+def level_of(value: Column, steps: Column) -> Column:
+    """Level of ``value`` in a ``steps`` array: that of the highest step it
+    reaches; NULL for a NULL value."""
+    return F.array_max(F.filter(steps, lambda step: step["v"] <= value))["level"]
 
 
 def rank_hundredths(below: Column, n: Column) -> Column:

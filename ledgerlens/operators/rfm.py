@@ -30,9 +30,10 @@ from ledgerlens.functions.labels import (
 )
 from ledgerlens.functions.numeric import count_ratio, grand_total, round_decimal, round_double, safe_ratio
 from ledgerlens.operators.ranking import (
+    level_of,
     rank_hundredths,
     score_from_hundredths,
-    strictly_below,
+    step_table,
     value_ranks,
 )
 
@@ -97,51 +98,45 @@ def rfm_metrics(net: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFra
     )
 
 
-def _with_rank_counts(metrics: DataFrame) -> DataFrame:
-    """Attach strictly-worse counts for the three dimensions.
+def _with_rank_levels(metrics: DataFrame, by: str | None = None) -> DataFrame:
+    """Attach the percent ranks in hundredths ``_rh``, ``_fh`` and ``_mh``.
 
     Worse means larger recency, smaller frequency, smaller monetary. The
     three dimensions are unpivoted into (dim, value) rows and ranked in a
-    single pass; the three joins back read the same ranked table.
+    single pass; customers then look their rank up among the at most 101
+    steps of each dimension. With ``by``, customers are ranked among those
+    that share its value.
     """
     common = "decimal(38,2)"
     dims = {
-        "_r": (-F.col("recency")).cast(common),
-        "_f": F.col("frequency").cast(common),
-        "_m": F.col("monetary").cast(common),
+        "_rh": (-F.col("recency")).cast(common),
+        "_fh": F.col("frequency").cast(common),
+        "_mh": F.col("monetary").cast(common),
     }
+    keys = [by] if by else []
     long = metrics.select(
+        *keys,
         F.explode(
             F.array(*[F.struct(F.lit(k).alias("dim"), v.alias("v")) for k, v in dims.items()])
-        ).alias("_d")
-    ).select("_d.dim", "_d.v")
-    ranks = value_ranks(long, "v", keys=["dim"])
-    df = metrics
-    for prefix, expr in dims.items():
-        part = ranks.where(F.col("dim") == prefix).select(
-            F.col("v").alias(f"{prefix}_v"),
-            F.col("below").alias(f"{prefix}_below"),
-            F.col("ties").alias(f"{prefix}_ties"),
-            F.col("n").alias(f"{prefix}_n"),
-        )
-        df = df.join(part, expr.eqNullSafe(part[f"{prefix}_v"]), "left").drop(f"{prefix}_v")
-    return df
-
-
-def _hundredths(df: DataFrame) -> DataFrame:
+        ).alias("_d"),
+    ).select(*keys, "_d.dim", "_d.v")
+    ranks = value_ranks(long, "v", keys=[*keys, "dim"])
+    steps = step_table(ranks, "v", rank_hundredths(F.col("below"), F.col("n")), [*keys, "dim"])
+    steps = steps.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("dim", "steps"))).alias("_steps"))
+    if by:
+        df = metrics.join(F.broadcast(steps), by)
+    else:
+        df = metrics.withColumn("_steps", steps.scalar())
     return df.select(
-        "*",
-        rank_hundredths(F.col("_r_below"), F.col("_r_n")).alias("_rh"),
-        rank_hundredths(F.col("_f_below"), F.col("_f_n")).alias("_fh"),
-        rank_hundredths(F.col("_m_below"), F.col("_m_n")).alias("_mh"),
-    )
+        *metrics.columns, *[level_of(v, F.col("_steps")[k]).alias(k) for k, v in dims.items()])
 
 
 def rfm_percent_ranks(metrics: DataFrame) -> DataFrame:
     """Per customer: recency, frequency, monetary and their percent ranks,
     oriented so that higher is better, rounded to 2 places; ties share the
     lowest rank; 0 for a single customer."""
-    df = _hundredths(_with_rank_counts(metrics))
+    df = _with_rank_levels(metrics)
     return df.select(
         "customer_id", "recency", "frequency", "monetary",
         (F.col("_rh") / 100.0).alias("r_rank"),
@@ -150,15 +145,18 @@ def rfm_percent_ranks(metrics: DataFrame) -> DataFrame:
     )
 
 
-def rfm_scores(metrics: DataFrame) -> DataFrame:
+def rfm_scores(metrics: DataFrame, by: str | None = None) -> DataFrame:
     """Per customer: metrics, rounded percent ranks and 1-4 scores.
 
     Scores come from the rank rounded to hundredths: below 0.25 gives 1,
     0.25 to 0.50 gives 2, above 0.50 up to 0.75 gives 3, otherwise 4, so
-    tied customers share a score.
+    tied customers share a score. With ``by``, a column of ``metrics`` that
+    comes first in the result, customers are scored among those that share
+    its value.
     """
-    df = _hundredths(_with_rank_counts(metrics))
+    df = _with_rank_levels(metrics, by)
     return df.select(
+        *([by] if by else []),
         "customer_id", "last_order_ts", "recency", "frequency", "monetary",
         (F.col("_rh") / 100.0).alias("r_rank"),
         (F.col("_fh") / 100.0).alias("f_rank"),
@@ -172,11 +170,13 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
 def frequency_cume_dist(metrics: DataFrame) -> DataFrame:
     """Per customer: frequency and the fraction of customers with at most that
     frequency, rounded to 2 places."""
-    df = strictly_below(metrics.select("customer_id", "frequency"), "frequency", "_f")
-    return df.select(
+    ranks = value_ranks(metrics, "frequency")
+    share = count_ratio(F.col("below") + F.col("ties"), F.col("n"), 2)
+    steps = step_table(ranks, "frequency", F.round(share * 100))
+    return metrics.withColumn("_steps", steps.scalar()).select(
         "customer_id",
         "frequency",
-        count_ratio(F.col("_f_below") + F.col("_f_ties"), F.col("_f_n"), 2).alias("cume"),
+        (level_of(F.col("frequency"), F.col("_steps")) / 100.0).alias("cume"),
     )
 
 
@@ -402,6 +402,28 @@ def grade_distribution(tiers: DataFrame) -> DataFrame:
     return _group_counts(tiers.select("grade"), "grade").orderBy("grade")
 
 
+def weighted_grades(scores: DataFrame, weights: Sequence[Decimal | str] = DEFAULT_WEIGHTS,
+                    thresholds: Sequence[int] = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Per grade: customers graded by the weighted score and by the plain total.
+
+    Weights that add up to 1 make the weighted score a third of a total, so
+    the same thresholds apply to three times that score. The lowest grade is
+    the lowest possible score alone in both gradings.
+    """
+    wr, wf, wm = (F.lit(Decimal(str(w))) for w in weights)
+    score = wr * F.col("r_score") + wf * F.col("f_score") + wm * F.col("m_score")
+    total = total_score(scores)
+    lowest, *upper = thresholds
+    # Whole totals reach the first threshold as soon as they exceed the one
+    # below it; a weighted score can lie between the two.
+    weighted = F.when(score * 3 > lowest - 1, F.greatest(score * 3, F.lit(lowest))).otherwise(F.lit(lowest - 1))
+    graded = scores.select(F.explode(F.array(
+        F.struct(grade_of(weighted, thresholds).alias("grade"), F.lit(1).alias("w"), F.lit(0).alias("u")),
+        F.struct(grade_of(total, thresholds).alias("grade"), F.lit(0).alias("w"), F.lit(1).alias("u")),
+    )).alias("_g")).select("_g.*")
+    return graded.groupBy("grade").agg(F.sum("w").alias("n_weighted"), F.sum("u").alias("n_unweighted"))
+
+
 def scored_customers(net: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Net lines to the per-customer score table in one call."""
     return rfm_scores(rfm_metrics(net, as_of))

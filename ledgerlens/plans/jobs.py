@@ -10,13 +10,16 @@ the raw input.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import customers, products, rfm, sales, stats
+from ledgerlens.operators import customers, history, products, rfm, sales, stats
 from ledgerlens.operators.net import exclude_returns
+from ledgerlens.plans.reports import scores_as_of
 from ledgerlens.plans.tables import default_job_dir, read_table, try_read, write_table
-from ledgerlens.session import apply_runtime_defaults, materialize
+from ledgerlens.session import apply_runtime_defaults, materialize, new_run_dir
 from ledgerlens.sources import ingest
 from ledgerlens.sources.tables import read_managers, read_order_lines, read_order_returns
 
@@ -121,6 +124,16 @@ def customer_tiers(spark: SparkSession, data_dir: str, job_dir: str | None = Non
     return _publish(spark, rfm.customer_tiers(_scores(spark, data_dir, out, reuse)), f"{out}/customer_tiers")
 
 
+def customer_tier_history(spark: SparkSession, data_dir: str, job_dir: str | None = None,
+        reuse: bool = False, first: dt.date = dt.date(2017, 1, 31),
+        last: dt.date = dt.date(2020, 12, 31)) -> DataFrame:
+    """Write each customer's tier at every month-end from ``first`` to
+    ``last`` as dated spans. Returns the written table."""
+    out = _dir(spark, data_dir, job_dir, "customer_tier_history")
+    scores = scores_as_of(spark, data_dir, *history.month_ends(first, last))
+    return _publish(spark, history.tier_spans(scores), f"{out}/customer_tier_history")
+
+
 def _tiers(spark: SparkSession, data_dir: str, out: str, reuse: bool) -> DataFrame:
     table = try_read(spark, f"{out}/customer_tiers") if reuse else None
     return table if table is not None else rfm.customer_tiers(_scores(spark, data_dir, out, reuse))
@@ -192,18 +205,23 @@ def tier_significance_test(spark: SparkSession, data_dir: str, job_dir: str | No
     return _publish(spark, table, f"{out}/tier_significance_test")
 
 
+def _publish_named(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Replace the catalog table ``name``, whose files live at ``path``."""
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def rfm_effect_views(spark: SparkSession, data_dir: str, job_dir: str | None = None,
         reuse: bool = False) -> DataFrame:
-    """Publish the score table and the three effect totals as named tables
-    (``rfm_scores`` and ``rfm_effect_totals`` temporary views over written
-    tables); re-publishing replaces both. Returns the effect totals."""
+    """Publish the score table and the three effect totals as the catalog
+    tables ``rfm_scores`` and ``rfm_effect_totals``, which later sessions on
+    the same catalog read by name; re-publishing replaces both. Returns the
+    effect totals."""
     out = _dir(spark, data_dir, job_dir, "rfm_effect_views")
-    scores = _publish(spark, _scored(spark, _net(spark, data_dir, out, reuse)),
-                      f"{out}/published/rfm_scores")
-    totals = _publish(spark, rfm.rfm_effect_totals(scores), f"{out}/published/rfm_effect_totals")
-    scores.createOrReplaceTempView("rfm_scores")
-    totals.createOrReplaceTempView("rfm_effect_totals")
-    return totals
+    scores = _publish_named(_scored(spark, _net(spark, data_dir, out, reuse)),
+                            "rfm_scores", new_run_dir(spark, "published/rfm_scores"))
+    return _publish_named(rfm.rfm_effect_totals(scores),
+                          "rfm_effect_totals", new_run_dir(spark, "published/rfm_effect_totals"))
 
 
 # Jobs of the nightly refresh, in dependency order: no job reads a table

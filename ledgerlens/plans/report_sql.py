@@ -452,3 +452,93 @@ SELECT reason, category, sub_category, count(DISTINCT order_id) AS n_orders, cou
 FROM order_lines JOIN reasons USING (order_id)
 GROUP BY ALL
 """
+
+
+def _scores_as_of(dates: str) -> str:
+    """CTEs scoring customers at each date of the relation ``dates`` (column
+    ``as_of``), from the orders placed and returns logged by then."""
+    return f"""dates AS ({dates}),
+known AS (
+  SELECT d.as_of, l.* FROM dates d JOIN order_lines l ON CAST(l.order_ts AS DATE) <= d.as_of
+  WHERE NOT EXISTS (SELECT 1 FROM order_returns r
+                    WHERE r.order_id = l.order_id AND CAST(r.logged_at AS DATE) <= d.as_of)),
+metrics AS (
+  SELECT as_of, customer_id, max(order_ts) AS last_order_ts,
+         CAST(date_diff('day', CAST(max(order_ts) AS DATE), as_of) AS INTEGER) AS recency,
+         CAST(count(DISTINCT order_id) AS BIGINT) AS frequency,
+         CAST(round(sum(sales), 2) AS DECIMAL(38,2)) AS monetary
+  FROM known GROUP BY as_of, customer_id),
+""" + _SCORES.replace("OVER (", "OVER (PARTITION BY as_of ").replace(
+        "SELECT customer_id", "SELECT as_of, customer_id") + ",\n" + _TIERS
+
+
+RFM_SCORES_AS_OF_SQL = f"""WITH {_scores_as_of("SELECT DATE '2019-12-31' AS as_of")}
+SELECT customer_id, last_order_ts, recency, frequency, monetary,
+  r_rank, f_rank, m_rank, r_score, f_score, m_score FROM scores"""
+
+TIER_MIGRATION_SQL = f"""WITH {_scores_as_of("SELECT unnest([DATE '2019-12-31', DATE '2020-12-31']) AS as_of")}
+SELECT o.tier AS old_tier, n.tier AS new_tier, CAST(count(*) AS BIGINT) AS n_customers
+FROM tiers o JOIN tiers n ON o.customer_id = n.customer_id
+WHERE o.as_of = DATE '2019-12-31' AND n.as_of = DATE '2020-12-31' GROUP BY 1, 2"""
+
+_MONTH_ENDS = """SELECT last_day(CAST(m AS DATE)) AS as_of
+  FROM range(DATE '2017-01-01', DATE '2021-01-01', INTERVAL 1 MONTH) t(m)"""
+
+CUSTOMER_TIER_HISTORY_SQL = f"""WITH {_scores_as_of(_MONTH_ENDS)},
+marked AS (
+  SELECT customer_id, tier, as_of,
+    CASE WHEN tier = lag(tier) OVER w AND last_day(lag(as_of) OVER w + INTERVAL 1 DAY) = as_of
+         THEN 0 ELSE 1 END AS starts
+  FROM tiers WINDOW w AS (PARTITION BY customer_id ORDER BY as_of)),
+runs AS (SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY as_of) AS run FROM marked)
+SELECT customer_id, any_value(tier) AS tier, min(as_of) AS first_month_end, max(as_of) AS last_month_end
+FROM runs GROUP BY customer_id, run"""
+
+MONTHLY_SALES_REVISIONS_SQL = """WITH r AS (SELECT order_id, min(logged_at) AS logged_at FROM order_returns GROUP BY 1),
+moves AS (
+  SELECT strftime(order_ts, '%Y-%m') AS order_month, strftime(loaded_at, '%Y-%m') AS known_month,
+         sales AS added, 0 AS removed FROM order_lines
+  UNION ALL
+  SELECT strftime(order_ts, '%Y-%m'), strftime(greatest(loaded_at, r.logged_at), '%Y-%m'), 0, sales
+  FROM order_lines JOIN r USING (order_id)),
+per AS (SELECT order_month, known_month, sum(added) AS a, sum(removed) AS d FROM moves GROUP BY 1, 2)
+SELECT order_month, known_month, CAST(a AS DECIMAL(38,4)) AS sales_added, CAST(d AS DECIMAL(38,4)) AS sales_removed,
+  CAST(sum(a - d) OVER (PARTITION BY order_month ORDER BY known_month) AS DECIMAL(38,4)) AS sales_known FROM per"""
+
+DISCOUNT_PROFIT_BY_BAND_AND_REGION_SQL = _WITH_NET + """SELECT region,
+  CASE WHEN discount < 0.10 THEN 'grp_1' WHEN discount < 0.25 THEN 'grp_2' WHEN discount < 0.40 THEN 'grp_3'
+       WHEN discount < 0.55 THEN 'grp_4' WHEN discount < 0.70 THEN 'grp_5' ELSE 'grp_6' END AS discount_band,
+  CAST(count(*) AS BIGINT) AS n_lines, CAST(sum(sales) AS DECIMAL(38,4)) AS sales,
+  CAST(sum(profit) AS DECIMAL(38,4)) AS profit,
+  CAST(sum(profit) AS DOUBLE) / nullif(CAST(sum(sales) FILTER (WHERE profit IS NOT NULL) AS DOUBLE), 0) AS margin
+FROM net GROUP BY 1, 2"""
+
+RFM_WEIGHTED_GRADES_SQL = _WITH_TIERS + """, w AS (
+  SELECT grade, 32 * r_score + 35 * f_score + 33 * m_score AS s FROM tiers),
+g AS (
+  SELECT CASE WHEN s >= 400 THEN 'vip' WHEN s >= 300 THEN 'excellent' WHEN s >= 200 THEN 'regular'
+              WHEN s > 100 THEN 'new' ELSE 'dormant' END AS grade, 1 AS w, 0 AS u FROM w
+  UNION ALL SELECT grade, 0, 1 FROM w)
+SELECT grade, CAST(sum(w) AS BIGINT) AS n_weighted, CAST(sum(u) AS BIGINT) AS n_unweighted FROM g GROUP BY grade"""
+
+UPSELL_TARGETS_SQL = _WITH_TIERS + """, o AS (
+  SELECT customer_id, order_id, min(CAST(order_ts AS DATE)) AS d FROM net GROUP BY 1, 2),
+g AS (
+  SELECT customer_id, date_diff('day', d, lead(d) OVER (PARTITION BY customer_id ORDER BY d, order_id)) AS gap
+  FROM o),
+i AS (SELECT tier, avg(CAST(gap AS DOUBLE)) AS days FROM tiers LEFT JOIN g USING (customer_id) GROUP BY tier)
+SELECT customer_id, tier,
+  CASE tier WHEN 'White' THEN 'Bronze' WHEN 'Bronze' THEN 'Silver' WHEN 'Silver' THEN 'Gold' ELSE 'VIP' END AS next_tier,
+  CAST(CASE tier WHEN 'White' THEN 4 WHEN 'Bronze' THEN 6 WHEN 'Silver' THEN 9 ELSE 12 END - total_score AS INTEGER)
+    AS points_missing,
+  CAST(last_order_ts AS DATE) + CAST(floor(days + 0.5) AS INTEGER) AS due_date
+FROM tiers JOIN i USING (tier) WHERE tier <> 'VIP'"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _WITH_NET + """, h AS (SELECT DISTINCT order_id, product_id FROM net),
+c AS (SELECT product_id, count(*) AS n FROM h GROUP BY 1),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n
+      FROM h a JOIN h b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, CAST(p.n AS BIGINT) AS n_orders, CAST(ca.n AS BIGINT) AS n_orders_a,
+  CAST(cb.n AS BIGINT) AS n_orders_b,
+  CAST(p.n AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM net) / (CAST(ca.n AS DOUBLE) * cb.n) AS lift
+FROM p JOIN c ca ON ca.product_id = product_a JOIN c cb ON cb.product_id = product_b"""

@@ -8,9 +8,11 @@ returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import approx, customers, products, rfm, sales, stats
+from ledgerlens.operators import approx, clusters, customers, forecast, history, products, rfm, sales, stats
 from ledgerlens.operators.net import exclude_returns
 from ledgerlens.session import apply_runtime_defaults, materialize
 from ledgerlens.sources import read_managers, read_order_lines, read_order_returns
@@ -280,6 +282,16 @@ def first_vs_repeat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.first_vs_repeat_orders(load_net(spark, data_dir))
 
 
+def discount_profit_by_band_and_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and discount band: lines, sales, profit and margin."""
+    return products.discount_profit_by_region(load_net(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs found in one order, with their lift."""
+    return products.products_bought_together(materialize(spark, products.order_products(load_net(spark, data_dir))))
+
+
 # Customers and tiers
 
 
@@ -330,6 +342,54 @@ def order_repurchase_interval_by_tier(spark: SparkSession, data_dir: str) -> Dat
     return customers.order_repurchase_interval_by_tier(*_net_and_tiers(spark, data_dir))
 
 
+def upsell_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers below VIP: next tier, missing points, next order due."""
+    return customers.upsell_targets(*_net_and_tiers(spark, data_dir))
+
+
+def rfm_weighted_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per grade by the weighted score and by the plain total."""
+    return rfm.weighted_grades(load_scores(spark, data_dir))
+
+
+def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers in five clusters of similar recency, frequency and value."""
+    return clusters.rfm_clusters(materialize(spark, rfm_percent_ranks(spark, data_dir)))
+
+
+# Past and future
+
+
+def scores_as_of(spark: SparkSession, data_dir: str, *dates: dt.date) -> DataFrame:
+    """Customer scores at each of ``dates``, from what was known by then."""
+    lines = load_lines(spark, data_dir)
+    metrics = history.metrics_as_of(lines, read_order_returns(spark, data_dir), dates)
+    return rfm.rfm_scores(materialize(spark, metrics), by="as_of")
+
+
+def rfm_scores_as_of(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2019, 12, 31)) -> DataFrame:
+    """RFM scores rebuilt for a past day."""
+    return scores_as_of(spark, data_dir, as_of).drop("as_of")
+
+
+def tier_migration(spark: SparkSession, data_dir: str, old: dt.date = dt.date(2019, 12, 31),
+                   new: dt.date = dt.date(2020, 12, 31)) -> DataFrame:
+    """Customers per pair of tiers held at two dates."""
+    return history.tier_migration(scores_as_of(spark, data_dir, old, new), old, new)
+
+
+def monthly_sales_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's net sales changed as lines and returns became known."""
+    return history.sales_revisions(load_lines(spark, data_dir), read_order_returns(spark, data_dir))
+
+
+def repurchase_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2020, 9, 30)) -> DataFrame:
+    """Probability of buying in the next three months, and what happened."""
+    lines, returns = load_lines(spark, data_dir), read_order_returns(spark, data_dir)
+    known = materialize(spark, forecast.order_history(lines, returns, as_of))
+    return forecast.with_outcome(forecast.buying_probability(known), lines, returns, as_of)
+
+
 # Approximate reports
 
 

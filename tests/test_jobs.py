@@ -16,6 +16,7 @@ JOB_SQL = {
     "rfm_score_snapshot": report_sql.RFM_SCORE_SNAPSHOT_SQL,
     "customer_grade_report": report_sql.CUSTOMER_GRADE_REPORT_SQL,
     "sales_eda_report": report_sql.SALES_EDA_REPORT_SQL,
+    "customer_tier_history": report_sql.CUSTOMER_TIER_HISTORY_SQL,
     "tier_action_report": report_sql.TIER_ACTION_REPORT_SQL,
 }
 
@@ -44,7 +45,11 @@ def test_effect_views_are_published_under_fixed_names(spark, small_dir, tmp_path
     assert len(totals) == 1
     published = spark.table("rfm_effect_totals").collect()
     assert [tuple(r) for r in published] == [tuple(r) for r in totals]
-    scores = spark.table("rfm_scores")
+    # Publishing again replaces the tables, and other sessions see them.
+    jobs.rfm_effect_views(spark, small_dir, str(tmp_path / "views"))
+    other = spark.newSession()
+    assert [tuple(r) for r in other.table("rfm_effect_totals").collect()] == [tuple(r) for r in totals]
+    scores = other.table("rfm_scores")
     assert scores.count() == scores.select("customer_id").distinct().count()
     for column, name in (("r_effect_total", "RECENCY_EFFECT_TOTAL_SQL"),
                          ("f_effect_total", "FREQUENCY_EFFECT_TOTAL_SQL"),

@@ -31,11 +31,13 @@ def test_value_ranks_per_key_are_independent(spark):
     assert got == {("a", 1): (0, 2, 3), ("a", 5): (2, 1, 3), ("b", 5): (0, 1, 2), ("b", 7): (1, 1, 2)}
 
 
-def test_strictly_below_keeps_every_row(spark):
+def test_every_row_finds_its_level_among_the_steps(spark):
     rows = [(1, 3), (2, 3), (3, None), (4, 1), (5, 9)]
     df = spark.createDataFrame(rows, "id long, v long")
-    got = {r["id"]: (r["x_below"], r["x_ties"], r["x_n"]) for r in ranking.strictly_below(df, "v", "x").collect()}
-    assert got == {1: (1, 2, 4), 2: (1, 2, 4), 3: (None, None, None), 4: (0, 1, 4), 5: (3, 1, 4)}
+    steps = ranking.step_table(ranking.value_ranks(df, "v"), "v", F.col("below")).scalar()
+    found = df.withColumn("steps", steps).select("id", ranking.level_of(F.col("v"), F.col("steps")).alias("level"))
+    got = {r["id"]: r["level"] for r in found.collect()}
+    assert got == {1: 1, 2: 1, 3: None, 4: 0, 5: 3}
 
 
 def test_rank_hundredths_rounds_half_away_from_zero(spark):
