@@ -13,10 +13,15 @@ distinct order count, cannot be "subtracted"). Instead each rollup keeps:
   (calendar month, day, or a hash bucket of the key).
 
 Applying a batch finds the result partitions it touches (its own lines,
-plus the partitions of earlier orders it returns), recomputes exactly
-those partitions from the fact log (partition-pruned) minus all returns,
-and overwrites only them. Every other partition keeps its files. The
-result after any batch equals a full recomputation.
+plus the partitions of earlier orders it returns) and recomputes exactly
+those from the fact log (partition-pruned) minus all returns. Every other
+partition keeps its files. The result after any batch equals a full
+recomputation.
+
+Every partition has two sides. New rows are written to the side that is
+not in use, and a short list of the sides in use is replaced last. So a
+stop at any point leaves the previous table whole, for readers and for the
+next run of the batch.
 
 The same step serves plain batch jobs and Structured Streaming
 ``foreachBatch`` sinks, whose batch ids come from the stream checkpoint.
@@ -157,6 +162,7 @@ def _paths(state_dir: str) -> dict[str, str]:
         "facts": f"{state_dir}/facts",
         "returns": f"{state_dir}/returns",
         "table": f"{state_dir}/table",
+        "published": f"{state_dir}/_published",
         "commits": f"{state_dir}/_commits",
     }
 
@@ -165,6 +171,36 @@ def is_committed(spark: SparkSession, state_dir: str, batch_id: int) -> bool:
     return try_read(spark, f"{_paths(state_dir)['commits']}/batch_id={batch_id}") is not None
 
 
+def _folder(parts: list[str], values: tuple) -> str:
+    return "/".join(f"{c}={v}" for c, v in zip(parts, values))
+
+
+def _published(spark: SparkSession, state_dir: str) -> tuple[int, dict[str, int]]:
+    """Number of the last publication and the side each live partition is on."""
+    lists = try_read(spark, _paths(state_dir)["published"])
+    last = None if lists is None else lists.orderBy(F.desc("number")).select("number", "live").first()
+    return (0, {}) if last is None else (last["number"], dict(last["live"]))
+
+
+def _publish(spark: SparkSession, state_dir: str, number: int, live: dict[str, int]) -> None:
+    """Make ``live`` the current partitions, in one step.
+
+    Two lists take turns, so that the last one stays readable until the new
+    one is complete.
+    """
+    listed = spark.createDataFrame([(number, live)], "number bigint, live map<string, int>").coalesce(1)
+    write_table(listed, f"{_paths(state_dir)['published']}/turn={number % 2}")
+
+
+def _read_live(spark: SparkSession, state_dir: str, live: dict[str, int]) -> DataFrame | None:
+    """The rows of the given live partitions; None if there are none."""
+    if not live:
+        return None
+    table = _paths(state_dir)["table"]
+    folders = [f"{table}/side={side}/{folder}" for folder, side in sorted(live.items())]
+    return spark.read.option("basePath", table).parquet(*folders).drop("side")
+
+
 def _partition_filter(parts: list[str], touched: list[tuple]):
     """A static filter on partition columns selecting the touched partitions
     (pruned at the scan, so untouched partitions are never read)."""
@@ -208,52 +244,45 @@ def apply_batch(spark: SparkSession, rollup: Rollup, state_dir: str, lines: Data
         .unionByName(returned_facts.select(*parts)).distinct().collect()
     ]
     if touched:
+        number, live = _published(spark, state_dir)
+        sides = {values: 1 - live.get(_folder(parts, values), 1) for values in touched}
         in_touched = _partition_filter(parts, touched)
         net_facts = facts.where(in_touched)
+        current = None
         if rollup.key:
             # Merge: recompute only the keys this batch changed and keep the
-            # other rows of their partitions as they are. The new partitions
-            # are staged first because the overwrite replaces the files the
-            # merge reads.
-            staged = f"{state_dir}/_staged/batch_id={batch_id}"
-            ready = f"{state_dir}/_ready/batch_id={batch_id}"
+            # other rows of their partitions as they are.
             keys = batch_facts.select(rollup.key).unionByName(
                 returned_facts.select(rollup.key)).distinct()
-            fresh = rollup.finalize(
-                net_facts.join(keys, rollup.key, "left_semi").join(all_returns, "order_id", "left_anti"))
-            # A stop while partitions are replaced leaves the table without
-            # some of them; the staged copy is whole, so it is used again.
-            is_ready = try_read(spark, ready) is not None
-            current = None if is_ready else try_read(spark, p["table"])
-            if current is not None:
-                kept = current.where(in_touched).join(keys, rollup.key, "left_anti")
-                fresh = kept.unionByName(fresh.select(*kept.columns))
-            if not is_ready:
-                write_table(fresh, staged, partition_by=parts)
-                write_table(spark.createDataFrame([(batch_id,)], "staged bigint"), ready)
-            result = try_read(spark, staged)
-        else:
-            result = rollup.finalize(net_facts.join(all_returns, "order_id", "left_anti"))
-            result = result.persist()
-        present = (
-            set() if result is None
-            else {tuple(r) for r in result.select(*parts).distinct().collect()}
-        )
-        if present:
-            overwrite_partitions(result, p["table"], parts)
-        empty = spark.createDataFrame([], rollup.columns)
-        for values in set(touched) - present:
-            sub = "/".join(f"{c}={v}" for c, v in zip(parts, values))
-            write_table(empty, f"{p['table']}/{sub}")
-        if result is not None:
+            net_facts = net_facts.join(keys, rollup.key, "left_semi")
+            affected = {_folder(parts, values) for values in touched}
+            current = _read_live(spark, state_dir, {f: side for f, side in live.items() if f in affected})
+        result = rollup.finalize(net_facts.join(all_returns, "order_id", "left_anti"))
+        if current is not None:
+            kept = current.join(keys, rollup.key, "left_anti")
+            result = kept.select(*result.columns).unionByName(result)
+        result = result.persist()
+        try:
+            present = {tuple(r) for r in result.select(*parts).distinct().collect()}
+            if present:
+                side_of = spark.createDataFrame(
+                    [(*values, side) for values, side in sides.items()],
+                    ", ".join(f"{c} int" for c in [*parts, "side"]))
+                overwrite_partitions(result.join(F.broadcast(side_of), parts), p["table"], ["side", *parts])
+        finally:
             result.unpersist()
-    write_table(spark.createDataFrame([(batch_id,)], "applied bigint"),
+        for values, side in sides.items():
+            live.pop(_folder(parts, values), None)
+            if values in present:
+                live[_folder(parts, values)] = side
+        _publish(spark, state_dir, number + 1, live)
+    write_table(spark.createDataFrame([(batch_id,)], "applied bigint").coalesce(1),
                 f"{p['commits']}/batch_id={batch_id}")
 
 
 def read_rollup(spark: SparkSession, rollup: Rollup, state_dir: str) -> DataFrame:
     """The current result table (partition helper columns dropped)."""
-    table = try_read(spark, _paths(state_dir)["table"])
+    table = _read_live(spark, state_dir, _published(spark, state_dir)[1])
     cols = [c.strip().split(" ")[0] for c in rollup.columns.split(",")]
     if table is None:
         return spark.createDataFrame([], rollup.columns)

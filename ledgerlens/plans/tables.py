@@ -36,11 +36,17 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when it was never written."""
+    """The table at ``path``, or None when it was never written.
+
+    A folder without files counts as never written: that is what a write
+    stopped before its end leaves.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

@@ -186,25 +186,50 @@ def test_stream_ingest_keeps_each_row_once(spark, tmp_path, landing):
     assert set(ids) | {r.row_id for r in bad.collect()} == {ln[0] for b in LINES for ln in b}
 
 
-def test_stop_while_the_table_is_replaced_loses_nobody(spark, tmp_path, monkeypatch):
-    state = str(tmp_path / "state")
-    batches = _batches(spark)
-    incremental.rfm_incremental_refresh(spark, state, batches[:1])
-    publish = incremental.overwrite_partitions
+@pytest.mark.parametrize("refresh, step, before", [
+    (incremental.rfm_incremental_refresh, "overwrite_partitions", True),
+    (incremental.rfm_incremental_refresh, "overwrite_partitions", False),
+    (incremental.rfm_incremental_refresh, "_publish", False),
+    (incremental.monthly_sales_backfill, "_publish", True),
+])
+def test_a_stop_at_any_step_loses_nothing(spark, tmp_path, monkeypatch, refresh, step, before):
+    """Stops before or after new rows are written, and before or after they
+    are published: readers see a whole table, old or new, and a restart
+    gives the table of an uninterrupted run."""
+    def table(df):
+        return sorted(map(str, df.collect()))
 
-    def stopped(df, path, parts):
-        """Old partitions are gone and the new ones not there yet."""
-        incremental.write_table(spark.createDataFrame([], df.schema), path, partition_by=parts)
+    state = str(tmp_path / "state")
+    batches = _batches(spark)[:2]
+    old = table(refresh(spark, state, batches[:1]))
+    whole = table(refresh(spark, str(tmp_path / "whole"), batches))
+    real = getattr(incremental, step)
+
+    def stopped(*args):
+        if not before:
+            real(*args)
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(incremental, "overwrite_partitions", stopped)
+    monkeypatch.setattr(incremental, step, stopped)
     with pytest.raises(RuntimeError):
-        incremental.rfm_incremental_refresh(spark, state, batches[1:2])
-    monkeypatch.setattr(incremental, "overwrite_partitions", publish)
-    resumed = incremental.rfm_incremental_refresh(spark, state, batches[1:2])
-    whole = incremental.rfm_incremental_refresh(spark, str(tmp_path / "whole"), batches[:2])
-    changed = {line[3] for line in LINES[1]}
-    assert {c: v for c, v in _customers(resumed).items() if c in changed} == {c: v for c, v in _customers(whole).items() if c in changed}
+        refresh(spark, state, batches)
+    monkeypatch.setattr(incremental, step, real)
+    published = step == "_publish" and not before
+    assert table(refresh(spark, state, [])) == (whole if published else old)
+    assert table(refresh(spark, state, batches)) == whole
+
+
+def test_a_batch_leaves_other_customers_files_alone(spark, tmp_path):
+    state = tmp_path / "state"
+    batches = _batches(spark)
+    incremental.rfm_incremental_refresh(spark, str(state), batches[:2])
+    files = {f: f.stat().st_mtime_ns for f in (state / "table").rglob("*.parquet")}
+    one_customer = batches[2][1]
+    incremental.rfm_incremental_refresh(spark, str(state), [(2, one_customer, batches[0][2])])
+    new = [f for f in (state / "table").rglob("*.parquet") if f not in files]
+    assert len(new) == 1
+    assert all(f.stat().st_mtime_ns == at for f, at in files.items() if f.exists())
+    assert sum(not f.exists() for f in files) <= 1
 
 
 def test_first_batch_may_hold_only_returns(spark, tmp_path):
