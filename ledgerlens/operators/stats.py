@@ -9,6 +9,8 @@ evaluate distribution functions that Spark lacks.
 
 from __future__ import annotations
 
+from functools import cache, partial
+
 import sys
 
 import pandas as pd
@@ -100,6 +102,8 @@ def tukey_pair_stats(df: DataFrame, value: str, group: str) -> DataFrame:
 
 def _hsd_rows(alpha: float):
     def run(batches):
+        # All pairs share the number of groups and the degrees of freedom.
+        critical = cache(partial(studentized_range_ppf, 1.0 - alpha))
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
@@ -107,7 +111,7 @@ def _hsd_rows(alpha: float):
                 if se is None or pd.isna(se) or pd.isna(q):
                     out.append((row.group1, row.group2, row.mean_diff, None, None, None, None))
                     continue
-                q_crit = studentized_range_ppf(1.0 - alpha, k, dof)
+                q_crit = critical(k, dof)
                 p_adj = studentized_range_sf(float(q), k, dof)
                 out.append((
                     row.group1, row.group2, float(row.mean_diff), p_adj,

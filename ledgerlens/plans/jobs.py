@@ -24,6 +24,13 @@ from ledgerlens.sources import ingest
 from ledgerlens.sources.tables import read_managers, read_order_lines, read_order_returns
 
 
+# What the sales and tier reports read of an order line.
+REPORT_COLUMNS = (
+    "order_id", "order_ts", "customer_id", "segment", "region", "category", "sub_category",
+    "sales", "quantity", "discount", "profit", "delivery_mode",
+)
+
+
 def _dir(spark: SparkSession, data_dir: str, job_dir: str | None, name: str) -> str:
     apply_runtime_defaults(spark)
     return job_dir or f"{default_job_dir(spark, data_dir)}/{name}"
@@ -94,7 +101,7 @@ def _written_net(spark: SparkSession, data_dir: str, out: str, reuse: bool) -> D
     if table is not None:
         return table
     net = exclude_returns(read_order_lines(spark, data_dir), _returned_ids(spark, data_dir, out, reuse))
-    return _publish(spark, net, f"{out}/net_order_lines")
+    return _publish(spark, net.select(*REPORT_COLUMNS), f"{out}/report_lines")
 
 
 def _scored(spark: SparkSession, net: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 ``data_dir`` holds the raw tables as ``order_lines.parquet``,
 ``order_returns.parquet`` and ``managers.parquet``. Every function reads
 the whole tables, drops returned orders where the report calls for it, and
-returns a lazy DataFrame; nothing is collected.
+returns a DataFrame; nothing is collected. Reports built on customer scores
+write the customer metrics to the shared folder when called.
 """
 
 from __future__ import annotations
@@ -30,14 +31,14 @@ def load_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-customer metrics, written once: the rank computations read them
-    several times, and re-deriving them would rescan the order lines."""
+    """Per-customer metrics, written once: ranking reads them twice, for the
+    ranks and to look them up, and re-deriving them would rescan the lines."""
     return materialize(spark, rfm.rfm_metrics(load_net(spark, data_dir)))
 
 
 def load_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-customer scores, written once for the reports built on them."""
-    return materialize(spark, rfm.rfm_scores(load_metrics(spark, data_dir)))
+    """Per-customer scores."""
+    return rfm.rfm_scores(load_metrics(spark, data_dir))
 
 
 def load_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,7 @@ def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: recency to 2020-12-31, frequency and monetary value."""
-    return load_metrics(spark, data_dir)
+    return rfm.rfm_metrics(load_net(spark, data_dir))
 
 
 def rfm_percent_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +139,7 @@ def frequency_cume_dist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_value_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers bucketed by raw order count with cuts 0.25, 0.5, 0.75."""
-    return rfm.frequency_value_groups(load_metrics(spark, data_dir))
+    return rfm.frequency_value_groups(rfm.rfm_metrics(load_net(spark, data_dir)))
 
 
 def frequency_rank_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,7 +396,7 @@ def repurchase_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.
 
 def approx_monetary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of customer monetary values."""
-    return approx.approx_monetary_quartiles(load_metrics(spark, data_dir))
+    return approx.approx_monetary_quartiles(rfm.rfm_metrics(load_net(spark, data_dir)))
 
 
 def approx_orders_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
