@@ -5,6 +5,8 @@ between them. Such lines have a variant with one word deleted in common (or
 one is a variant of the other), so hashes of all variants are grouped, and
 every line of a group is compared with the earliest one only. Most lines share
 no half with another line and cannot be near one; they are left out first.
+In a short line one word is much of what it says, so short lines are removed
+only where they repeat an earlier line whole.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.buffers import Sequences, byte_view, chunks, mix, words
 from ledgerlens.llm.tables import stored
-from ledgerlens.session import materialize
 
 #: What names a text: its id, and a hash of it in case that an id is given twice.
 _NAME = ["doc", "version"]
@@ -27,6 +28,9 @@ _PLACE_SCHEMA = "doc long, version long, line long"
 
 _HALVES = ["head", "tail", "short_head", "short_tail"]
 
+#: Bits that names of texts are marked in: half a million numbers of 64 bits.
+_MARKS = 1 << 25
+
 
 def line_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes of all lines: (hashes, line ends among them, row, line number)."""
@@ -49,19 +53,22 @@ def _half(n: np.ndarray) -> np.ndarray:
 
 
 def _hashed_lines(texts: DataFrame, least_words: int) -> DataFrame:
+    """Hashes of every line that is not blank: of all its words and, from ``least_words`` words on, of its halves."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "body"):
                 hashes, ends, row, line = line_words(*byte_view(part.column("body")))
-                keep = np.flatnonzero(np.diff(ends) >= least_words)
+                keep = np.flatnonzero(np.diff(ends))
                 start, end = ends[keep], ends[keep + 1]
                 every = Sequences(hashes)
                 n = end - start
                 halves = []
                 for size, seed in ((_half(n), 0), (_half(n - 1), 2)):
                     known = (size == _half(n)) & (seed > 0)  # the same half again
+                    unused = known | (n < least_words)
                     for k, key in enumerate((every.span(start, start + size), every.span(end - size, end))):
-                        halves.append(pa.array(mix(key + np.uint64(k)).view(np.int64), mask=known))
+                        halves.append(pa.array(mix(key + np.uint64(k)).view(np.int64), mask=unused))
                 names = [part.column(c).take(pa.array(row[keep])) for c in _NAME]
                 yield pa.RecordBatch.from_arrays(
                     [*names, pa.array(line[keep]), pa.array(every.span(start, end).view(np.int64)), *halves], [*_PLACE, "whole", *_HALVES]
@@ -70,6 +77,23 @@ def _hashed_lines(texts: DataFrame, least_words: int) -> DataFrame:
     return texts.mapInArrow(find, f"{_PLACE_SCHEMA}, whole long, " + ", ".join(f"{c} long" for c in _HALVES))
 
 
+def _marked(texts: DataFrame, named: DataFrame) -> DataFrame:
+    """``texts`` with ``marked``: true for every text named in ``named``, and for few others.
+
+    Texts that are not marked need no join with ``named``, so they need not
+    move between executors. The marks take the same small space however many
+    names there are; with very many, most texts are marked.
+    """
+    place = F.pmod(F.xxhash64(*_NAME), F.lit(_MARKS))
+    marks = (
+        named.select(F.shiftright(place, 6).alias("_group"), (place % 64).cast("int").alias("_bit"))
+        .groupBy("_group").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    )
+    found = texts.withColumn("_group", F.shiftright(place, 6)).join(F.broadcast(marks), "_group", "left")
+    marked = F.coalesce(F.getbit("_bits", (place % 64).cast("int")) == 1, F.lit(False))
+    return found.withColumn("marked", marked).drop("_group", "_bits")
+
+
 def _words_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """``lines`` (one place each) with ``words``, the hashes of their words.
 
@@ -93,8 +117,8 @@ def _words_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
                     [*_PLACE, "words"],
                 )
 
-    wanted = lines.groupBy(*_NAME).agg(F.collect_list("line").alias("lines"))
-    return texts.join(wanted, _NAME).mapInArrow(read, f"{_PLACE_SCHEMA}, words array<bigint>")
+    wanted = stored(lines.groupBy(*_NAME).agg(F.collect_list("line").alias("lines")), "wanted-lines")
+    return _marked(texts, wanted).where("marked").drop("marked").join(wanted, _NAME).mapInArrow(read, f"{_PLACE_SCHEMA}, words array<bigint>")
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -141,9 +165,9 @@ def repeated_lines(texts: DataFrame, least_words: int = 5) -> DataFrame:
 
     ``texts`` has ``doc``, ``version`` and ``body``. Lines are ordered by
     these columns; whether the earlier line is itself repeated does not
-    matter. Lines of fewer than ``least_words`` words are never repeated.
+    matter. A line of fewer than ``least_words`` words is near only lines
+    with the same words; a blank line is near none.
     """
-    spark = texts.sparkSession
     place = F.struct(*_PLACE)
     every = stored(_hashed_lines(texts, least_words), "hashed-lines")
     distinct = every.groupBy("whole").agg(F.min(place).alias("first"), F.count("*").alias("n"), *[F.first(c).alias(c) for c in _HALVES])
@@ -151,7 +175,7 @@ def repeated_lines(texts: DataFrame, least_words: int = 5) -> DataFrame:
     halves = distinct.select("first", F.explode(F.array(*_HALVES)).alias("half")).where("half is not null")
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     candidates = halves.join(shared, "half", "left_semi").select("first.*").distinct()
-    lines = materialize(spark, _words_of(texts, candidates))
+    lines = stored(_words_of(texts, candidates), "line-words")
 
     variants = _variants(lines)
     earliest = lambda wanted: F.min(F.when(wanted, F.col("place")))
@@ -175,6 +199,11 @@ def repeated_lines(texts: DataFrame, least_words: int = 5) -> DataFrame:
 def remove_near_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     """``docs`` (``doc_id, text``) without the lines that are near an earlier line.
 
+    Lines with the words of an earlier line go whatever their length; lines
+    that differ from it by a word go if both have ``least_words`` words or
+    more. Words are split at ASCII white space, so a line in a script without
+    spaces is one word, and only its exact repeats go. Blank lines stay.
+
     Returns one row per input row: ``doc_id``, ``text`` (its other lines,
     unchanged; null stays null), ``n_lines`` and ``removed``, the numbers of
     the lines taken out, from 0. Documents are ordered by id, null as 0; rows
@@ -183,9 +212,12 @@ def remove_near_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     texts = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc"), F.xxhash64("text").alias("version"))
     bodies = texts.select(*_NAME, F.coalesce("text", F.lit("")).alias("body"))
     removed = repeated_lines(bodies, least_words).distinct().groupBy(*_NAME).agg(F.array_sort(F.collect_list("line")).alias("removed"))
+    removed = stored(removed, "removed-lines")
+    marked = _marked(texts, removed)
+    found = marked.where("marked").join(removed, _NAME, "left").unionByName(marked.where("not marked").withColumn("removed", F.lit(None).cast("array<bigint>")))
     lines = F.split("text", "\n", -1)
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("removed", i.cast("long"))), "\n")
-    return texts.join(removed, _NAME, "left").select(
+    return found.select(
         "doc_id",
         F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept).alias("text"),
         F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).cast("long").alias("n_lines"),

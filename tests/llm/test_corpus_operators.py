@@ -136,6 +136,13 @@ def test_near_lines_keep_the_earliest(spark, empty):
     assert near_lines.remove_near_lines(empty).count() == 0
 
 
+def test_short_lines_go_only_if_repeated_whole(spark):
+    texts = ["Read more\n\n今日は天気がいいので散歩に行きました", "Read less\n\nRead more\nnew", "今日は天気がいいので散歩に行きました\n \nNew"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.removed) for r in near_lines.remove_near_lines(docs).collect()}
+    assert found == {0: (texts[0], []), 1: ("Read less\n\nnew", [2]), 2: (" ", [0, 2])}
+
+
 def test_nearest_vectors_reach_the_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 8))
