@@ -16,9 +16,15 @@ from ledgerlens.session import new_run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: null texts and texts without letters."""
-    found = language.language_of(docs, language.train(docs))
-    return docs.where(found["lang"] != language.UNDETERMINED)
+    """Drop documents in which no language can be recognised: null texts and texts without letters.
+
+    Where no document is labelled with a language, there is none to learn, and
+    every text with letters is kept.
+    """
+    model = language.train(docs.where(F.col("lang") != language.UNDETERMINED))
+    if not model[0]:
+        return docs.where(language.has_letters(F.col("text")))
+    return docs.where(language.language_of(docs, model)["lang"] != language.UNDETERMINED)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -118,6 +118,11 @@ def score_rows(data: np.ndarray, offsets: np.ndarray, matrix: np.ndarray) -> tup
     return total.argmax(axis=1), weight.max(axis=1) / weight.sum(axis=1)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter; false if it is null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def language_of(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> Column:
     """Column ``struct<lang, score>`` for the ``text`` of ``docs``.
 
@@ -140,7 +145,7 @@ def language_of(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> Column:
         lang = pa.array(names, pa.string()).take(pa.array(np.concatenate(best)))
         return pa.StructArray.from_arrays([lang, pa.array(np.concatenate(score))], ["lang", "score"])
 
-    return F.when(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)), classify("text")).otherwise(nothing)
+    return F.when(has_letters(F.col("text")), classify("text")).otherwise(nothing)
 
 
 def identify(docs: DataFrame, training: DataFrame, per_language: int = 5000) -> DataFrame:
