@@ -27,20 +27,31 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return docs.where(language.language_of(docs, model)["lang"] != language.UNDETERMINED)
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_name``, a hash of id and text: an id can be null, or given to several texts."""
+    return docs.withColumn("_name", F.xxhash64("doc_id", "text"))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that with the smallest id.
 
-    Rows with a null id are kept: they cannot be told apart.
+    A document without an id is kept if no other of its group has one. Different
+    texts that share an id are different documents.
     """
-    kept = near_duplicates.near_duplicate_groups(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    named = _named(docs)
+    groups = near_duplicates.near_duplicate_groups(named.select(F.col("_name").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_name"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_name")
+    first = named.select("_name", "doc_id").join(groups, "_name").groupBy("component_id").agg(F.min(order).alias("first"))
+    return named.join(first.select("first._name"), "_name", "left_semi").dropDuplicates(["_name"]).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more of the words repeat benchmark passages."""
-    found = positional_index.contamination(docs, read_table(spark, data_dir, "benchmark"))
-    found = found.where("contaminated").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    named = _named(docs)
+    found = positional_index.contamination(named.select(F.col("_name").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    found = found.where("contaminated").select(F.col("doc_id").alias("_name")).distinct()
+    return named.join(found, "_name", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,3 +14,19 @@ def test_unlabelled_texts_are_kept(spark, label):
     texts = ["a clean text", None, "12 34 !", "été"]
     docs = spark.createDataFrame([(i, t, label, "a") for i, t in enumerate(texts)], SCHEMA)
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 3}
+
+
+def test_documents_that_share_an_id_are_judged_apart(spark, tmp_path):
+    quoted = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
+    spark.createDataFrame([(1, quoted)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, quoted), (None, "a clean text"), (7, quoted + " more"), (7, "another clean text")]
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {rows[1], rows[3]}
+
+
+def test_one_document_of_each_group_is_kept(spark):
+    rows = [(3, "the same text"), (3, "some other text"), (2, "the same text"), (2, "the same text"), (None, "the same text"), (None, "no id"), (None, "no id"), (4, None)]
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([rows[1], rows[2], rows[5], rows[7]], key=str)
