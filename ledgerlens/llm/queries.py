@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import archives, language, long_repeats, mixing, near_duplicates, near_lines, nearest_vectors, positional_index, sharding, token_counts
+from ledgerlens.llm import archives, byte_pairs, language, long_repeats, mixing, near_duplicates, near_lines, nearest_vectors, positional_index, sharding, token_counts
 from ledgerlens.llm.tables import read_table
 from ledgerlens.session import new_run_dir
 
@@ -104,3 +104,17 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = token_counts.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = read_table(spark, data_dir, "documents")
     return docs.select("doc_id", token_counts.token_count(spark, F.col("text"), vocabulary).alias("n_tokens"))
+
+
+def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as token ids and back, by the merge ranks in the folder ``TOKENIZER_DIR``.
+
+    Digests stand for the ids (in decimal, joined by a space) and for the decoded bytes.
+    """
+    vocabulary = byte_pairs.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", byte_pairs.encode(spark, F.col("text"), vocabulary).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(spark, F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
