@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import archives, byte_pairs, language, long_repeats, mixing, near_duplicates, near_lines, nearest_vectors, positional_index, sharding, token_counts
+from ledgerlens.llm import archives, byte_pairs, language, long_repeats, mixing, near_duplicates, near_lines, nearest_vectors, positional_index, sharding, token_counts, whitening
 from ledgerlens.llm.tables import read_table
 from ledgerlens.session import new_run_dir
 
@@ -118,3 +118,11 @@ def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decode(spark, F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four components of largest variance, each scaled to unit variance."""
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return whitening.whiten(vectors, components=4).select(
+        F.col("id").alias("vec_id"), "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened", "explained", "identity_error"
+    )
