@@ -151,11 +151,9 @@ def language_of(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> Column:
 def identify(docs: DataFrame, training: DataFrame, per_language: int = 5000) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, by a model of ``training``.
 
-    Existing columns of these names are replaced; all rows are returned.
+    Existing columns of these names are replaced; all rows and other columns
+    are returned.
     """
     found = language_of(docs, train(training, per_language))
-    return (
-        docs.withColumn("_language", found)
-        .withColumns({"lang_pred": F.col("_language.lang"), "score": F.col("_language.score")})
-        .drop("_language")
-    )
+    rows = docs.drop("lang_pred", "score").select(F.struct("*").alias("row"), found.alias("found"))
+    return rows.select("row.*", F.col("found.lang").alias("lang_pred"), "found.score")

@@ -80,7 +80,8 @@ def plan_mix(
 
     ``docs`` has ``doc_id``, ``source`` and ``size`` (words). Returns those
     columns with ``source_size``, ``target``, ``taken`` (words, repeats
-    counted), ``epochs`` (times the whole source is taken) and ``order_key``.
+    counted), ``epochs`` (times the whole source is taken), ``order_key`` and,
+    for rows that share one, ``copy`` (from 1) of ``copies``.
     The words taken from a source add up to its target, rounded; the document
     at the cut gives the part that is missing. Rows with a null source form a
     source of their own. Rows that are equal in all columns are
@@ -110,13 +111,16 @@ def plan_mix(
     )
     within = Window.partitionBy("source", "_range").orderBy("order_key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     start = F.col("_before") + F.col("_upto") - F.col("size")
+    alike = Window.partitionBy("source", "_range", "order_key")
     return (
         rows.withColumn("_upto", F.sum("size").over(within))
+        .withColumn("copy", F.row_number().over(alike.orderBy("doc_id", "size")))
+        .withColumn("copies", F.count("*").over(alike))
         .join(ranges, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_range") == F.col("_r")))
         .withColumn("_part", F.greatest(F.lit(0), F.least(F.col("size"), F.col("_rest") - start)))
         .select(
             "doc_id", "source", "size", "source_size", "target",
-            (F.col("size") * F.col("epochs") + F.col("_part")).alias("taken"), "epochs", "order_key",
+            (F.col("size") * F.col("epochs") + F.col("_part")).alias("taken"), "epochs", "order_key", "copy", "copies",
         )
     )
 
@@ -131,21 +135,27 @@ def mix_documents(
     """The mixed corpus: whole documents, each as often as the mix takes it.
 
     ``docs`` has ``doc_id``, ``source``, ``text`` and any other columns, all
-    of which are returned. The document at a source's cut is kept if at least
-    half of it is within the budget. Texts do not move between executors:
-    each source's last key is looked up instead.
+    of which are returned. Rows are told apart by id and text, so ids can be
+    null or shared. The document at a source's cut is kept if at least half of
+    it is within the budget. Texts do not move between executors: each source's
+    last key is looked up instead. Only where equal rows lie across a cut are
+    they numbered, to take as many of them as are within.
     """
-    plan = plan_mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), weights, share, max_epochs, seed)
+    name = F.xxhash64("doc_id", "text")
+    plan = plan_mix(docs.select(name.alias("doc_id"), "source", word_count(F.col("text")).alias("size")), weights, share, max_epochs, seed)
     extra = F.col("taken") - F.col("size") * F.col("epochs")
-    cuts = materialize(
-        docs.sparkSession,
-        plan.groupBy(F.col("source").alias("_source"), F.col("epochs").alias("_epochs"))
-        .agg(F.max(F.when((extra > 0) & (2 * extra >= F.col("size")), F.col("order_key"))).alias("_cut")),
-    )
-    within_cut = F.coalesce(_order_key(F.col("doc_id"), seed) <= F.col("_cut"), F.lit(False)).cast("long")
-    copies = (F.col("_epochs") + within_cut).cast("int")
-    return (
-        docs.join(broadcast_if_small(cuts), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies)))
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
-    )
+    last = F.max(F.when((extra > 0) & (2 * extra >= F.col("size")), F.struct("order_key", "copy", "copies")))
+    cuts = materialize(docs.sparkSession, plan.groupBy(F.col("source").alias("of"), "epochs").agg(last.alias("cut")))
+
+    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("from"), _order_key(name, seed).alias("key"))
+    rows = rows.join(broadcast_if_small(cuts), F.col("from").eqNullSafe(F.col("of")))
+    within = F.coalesce(F.col("key") <= F.col("cut.order_key"), F.lit(False))
+    across = F.coalesce((F.col("key") == F.col("cut.order_key")) & (F.col("cut.copy") < F.col("cut.copies")), F.lit(False))
+    if not cuts.where("cut.copy < cut.copies").isEmpty():
+        number = F.row_number().over(Window.partitionBy("from").orderBy("key"))
+        numbered = rows.where(across).withColumn("taken", number <= F.col("cut.copy"))
+        rows = rows.where(~across).withColumn("taken", within).unionByName(numbered)
+    else:
+        rows = rows.withColumn("taken", within)
+    copies = (F.col("epochs") + F.col("taken").cast("long")).cast("int")
+    return rows.select("row", F.explode(F.array_repeat(F.lit(1), copies))).select("row.*")

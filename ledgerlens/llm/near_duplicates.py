@@ -11,9 +11,9 @@
    Pairs whose estimate is clearly too low are not looked at further.
 4. The other pairs are checked on their full shingle sets.
 5. Where a bucket still holds several components, the members outside the
-   first one are compared with all members on their full sets, block against
-   block. So no pair that shares a band is missed, although no bucket emits
-   all pairs.
+   largest one stream past all members, a block at a time, on their full sets.
+   Only links that join two components come out. So no pair that shares a band
+   is missed, although no bucket emits more links than it has members.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ _BANDS, _ROWS = 32, 4
 _SAMPLES = _BANDS * _ROWS
 _SKETCH_WORDS = 8
 
-#: Documents whose full sets are compared at once.
-_BLOCK = 128
+#: Shingles of the documents that one task compares with others.
+_BLOCK = 1 << 19
 _SKETCH_BITS = 64 * _SKETCH_WORDS
 
 _SEEDS = mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64))
@@ -142,51 +142,86 @@ def _confirmed(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
 def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
     """Members of the bands that still hold several components.
 
-    Adds each member's ``component`` and the band's first one, ``main``.
+    Returns ``main`` (the largest component of a band they are in), ``id``,
+    ``component`` and ``outside``: whether that is another than ``main``.
     """
     members = members.join(found.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = members.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("_last")).where("main < _last")
-    return members.join(mixed.drop("_last"), "band")
-
-
-def linked_between(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions (in ``left``, in ``right``) of similar sets, by exact counts of all pairs."""
-    sizes = [np.array([len(x) for x in side]) for side in (left, right)]
-    values, which = np.unique(np.concatenate(left), return_inverse=True)
-    rows = np.zeros((len(left), len(values)), np.float32)
-    rows[np.repeat(np.arange(len(left)), sizes[0]), which] = 1
-    found = []
-    for shingles in right:
-        at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
-        found.append(rows[:, at[values[at] == shingles]].sum(axis=1))
-    both = np.stack(found, axis=1)
-    return np.nonzero(100 * both >= percent * (sizes[0][:, None] + sizes[1] - both))
-
-
-def _compared_in_blocks(rest: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """Links between members outside a band's first component and all its members.
-
-    Full sets are compared block against block; only links come out.
-    """
-    members = rest.groupBy("main", "id").agg(F.max(F.col("component") != F.col("main")).alias("outside"))
-    counts = members.groupBy("main").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
-    blocks = (
-        members.join(counts, "main").join(known, "id")
-        .groupBy("main", "outside", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
-        .agg(F.collect_list("id").alias("ids"), F.collect_list("shingles").alias("sets"))
-    )
-    blocks = materialize(rest.sparkSession, blocks)
+    sizes = members.groupBy("band", "component").agg(F.count("*").alias("n"))
+    largest = F.max(F.struct("n", -F.col("component"), "component"))
+    mixed = sizes.groupBy("band").agg(largest["component"].alias("main"), F.count("*").alias("components")).where("components > 1")
+    return members.join(mixed, "band").select("main", "id", "component", (F.col("component") != F.col("main")).alias("outside")).distinct()
+
+
+class Linked:
+    """Documents that are compared with others, one by one, to find links between components."""
+
+    def __init__(self, ids: list[int], components: list[int], sets: list[np.ndarray], percent: int):
+        self._ids, self._components, self._percent = ids, np.array(components), percent
+        self._sizes = np.array([len(x) for x in sets])
+        owners = np.repeat(np.arange(len(sets)), self._sizes)
+        shingles = np.concatenate(sets)
+        order = np.argsort(shingles, kind="stable")
+        self._owners = owners[order]
+        self._shingles, self._starts = np.unique(shingles[order], return_index=True)
+        self._ends = np.append(self._starts[1:], len(order))
+        self._joined: dict[int, int] = {}
+
+    def _now(self, component: int) -> int:
+        while component in self._joined:
+            component = self._joined[component]
+        return component
+
+    def links(self, other: int, component: int, shingles: np.ndarray) -> Iterator[tuple[int, int]]:
+        """A link from document ``other`` to each component it joins to its own."""
+        own = self._now(component)
+        apart = self._components != own
+        if not apart.any():
+            return
+        at = np.minimum(np.searchsorted(self._shingles, shingles), len(self._shingles) - 1)
+        at = at[self._shingles[at] == shingles]
+        counts = self._ends[at] - self._starts[at]
+        places = np.repeat(self._starts[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        both = np.bincount(self._owners[places], minlength=len(self._ids))
+        for near in np.flatnonzero(apart & (100 * both >= self._percent * (self._sizes + len(shingles) - both))).tolist():
+            joined = int(self._components[near])
+            if joined != own:
+                self._joined[joined] = own
+                self._components[self._components == joined] = own
+                yield self._ids[near], other
+
+
+def _missing_links(rest: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Links between the members outside a band's largest component and all its members."""
+    members = rest.join(known, "id")
+    counts = rest.where("outside").join(known.select("id", F.size("shingles").alias("size")), "id")
+    counts = materialize(rest.sparkSession, counts.groupBy("main").agg(F.ceil(F.sum("size") / _BLOCK).cast("int").alias("blocks")))
+    members = members.join(counts, "main")
+    own = members.where("outside").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn("passes", F.lit(False))
+    others = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("passes", F.lit(True))
+    columns = ["main", "block", "passes", "id", "component", "shingles"]
+    order = ["main", "block", "passes"]
+    streamed = own.select(columns).union(others.select(columns)).repartition("main", "block").sortWithinPartitions(*order)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, block, gathered = None, None, []
         for batch in batches:
-            for i in range(batch.num_rows):
-                ids_a, a, ids_b, b = (batch.column(c).slice(i, 1).flatten() for c in ("ids_a", "sets_a", "ids_b", "sets_b"))
-                near, far = linked_between([x.values.to_numpy() for x in a], [x.values.to_numpy() for x in b], percent)
-                yield pa.RecordBatch.from_arrays([ids_a.take(pa.array(near)), ids_b.take(pa.array(far))], ["a", "b"])
-
-    left = blocks.where("outside").select("main", F.col("ids").alias("ids_a"), F.col("sets").alias("sets_a"))
-    right = blocks.select("main", F.col("ids").alias("ids_b"), F.col("sets").alias("sets_b"))
-    return left.join(right, "main").drop("main").mapInArrow(compare, "a long, b long").where("a != b")
+            found = []
+            sets = batch.column("shingles")
+            for i, (main, number, passes, name, component) in enumerate(zip(*(batch.column(c).to_pylist() for c in columns[:-1]))):
+                if (main, number) != now:
+                    now, block, gathered = (main, number), None, []
+                shingles = sets[i].values.to_numpy()
+                if not passes:
+                    gathered.append((name, component, shingles))
+                    continue
+                if not gathered:  # the hash dealt nothing to this block
+                    continue
+                if block is None:
+                    block = Linked(*map(list, zip(*gathered)), percent)
+                found.extend(block.links(name, component, shingles))
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return streamed.mapInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -229,7 +264,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     links = confirm(members.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
     rest = materialize(spark, _undecided(members.drop("pivot"), connected_components(links)))
     if not rest.isEmpty():
-        links = links.union(_compared_in_blocks(rest, known, percent))
+        links = links.union(_missing_links(rest, known, percent))
     same_id = rows.join(classes.select(*digest, "id"), digest).where("doc_id != id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     found = connected_components(links.union(same_id))
     component = F.coalesce("component", "doc_id")

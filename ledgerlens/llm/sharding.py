@@ -40,29 +40,26 @@ def permute(numbers: np.ndarray, n: int, seed: int) -> np.ndarray:
 
 
 def number_rows(rows: DataFrame, key: str) -> DataFrame:
-    """Number ``rows`` from 0 without gaps: adds ``row_number`` and ``n_rows``.
+    """Number ``rows`` from 0 without gaps.
 
-    The numbers follow the hash of ``key`` and then all sortable columns, so
-    they do not depend on partitioning. Rows that share a key (or a null key)
-    are ordered by their other columns; fully equal rows are interchangeable.
+    Returns each row as a struct ``row``, with its ``number`` and the number of
+    all rows, ``n``. The numbers follow a hash of all sortable columns, then
+    ``key`` and the others, so they do not depend on partitioning, and rows
+    that share a key, or have none, are spread as well. Fully equal rows are
+    interchangeable.
     """
-    spot = F.pmod(F.xxhash64(F.col(key)), F.lit(_RANGES))
-    counts = materialize(rows.sparkSession, rows.groupBy(spot.alias("_spot")).agg(F.count("*").alias("_n")))
-    earlier = Window.orderBy("_spot").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(
-        "_spot",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-        F.sum("_n").over(Window.partitionBy()).alias("n_rows"),
-    )
     order = [key] + [c for c, kind in rows.dtypes if c != key and not kind.startswith(("map", "variant"))]
-    within = Window.partitionBy("_spot").orderBy(*[F.col(f"`{c}`") for c in order])
-    return (
-        rows.withColumn("_spot", spot)
-        .withColumn("_within", F.row_number().over(within) - 1)
-        .join(F.broadcast(counts), "_spot")
-        .withColumn("row_number", F.col("_before") + F.col("_within"))
-        .drop("_spot", "_within", "_before")
+    columns = [F.col(f"row.`{c}`") for c in order]
+    dealt = rows.select(F.struct("*").alias("row")).withColumn("spot", F.pmod(F.xxhash64(*columns), F.lit(_RANGES)))
+    counts = materialize(rows.sparkSession, dealt.groupBy("spot").agg(F.count("*").alias("here")))
+    earlier = Window.orderBy("spot").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select(
+        "spot",
+        F.coalesce(F.sum("here").over(earlier), F.lit(0)).alias("before"),
+        F.sum("here").over(Window.partitionBy()).alias("n"),
     )
+    within = F.row_number().over(Window.partitionBy("spot").orderBy(*columns)) - 1
+    return dealt.withColumn("within", within).join(F.broadcast(counts), "spot").select("row", (F.col("before") + F.col("within")).alias("number"), "n")
 
 
 def assign_shards(rows: DataFrame, shards: int = 8, key: str = "doc_id", seed: int = 29) -> DataFrame:
@@ -70,18 +67,14 @@ def assign_shards(rows: DataFrame, shards: int = 8, key: str = "doc_id", seed: i
 
     Adds ``shard`` (0 to ``shards - 1``) and ``slot`` (gapless from 0 within
     each shard); shard sizes differ by one row at most. Existing columns of
-    these names are replaced. The same rows and seed give the same places on
-    every run. An empty table gives an empty result.
+    these names are replaced, all others come back unchanged. The same rows
+    and seed give the same places on every run. An empty table gives an empty
+    result.
     """
 
     @F.pandas_udf("long")
     def position(number: pd.Series, n: pd.Series) -> pd.Series:
         return pd.Series(permute(number.to_numpy(), int(n.iloc[0]), seed) if len(n) else number)
 
-    return (
-        number_rows(rows.drop("shard", "slot"), key)
-        .withColumn("_position", position("row_number", "n_rows"))
-        .withColumn("shard", (F.col("_position") % shards).cast("int"))
-        .withColumn("slot", F.floor(F.col("_position") / shards))
-        .drop("_position", "row_number", "n_rows")
-    )
+    placed = number_rows(rows.drop("shard", "slot"), key).select("row", position("number", "n").alias("position"))
+    return placed.select("row.*", (F.col("position") % shards).cast("int").alias("shard"), F.floor(F.col("position") / shards).alias("slot"))

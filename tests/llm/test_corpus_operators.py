@@ -100,10 +100,41 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
-def test_leftover_members_are_compared_exactly():
-    left = [np.arange(10, dtype=np.int64), np.arange(5, 20, dtype=np.int64)]
-    right = [np.arange(1, 11, dtype=np.int64), np.arange(100, 110, dtype=np.int64)]
-    assert [x.tolist() for x in near_duplicates.linked_between(left, right, 80)] == [[0], [0]]
+def test_links_join_components_once():
+    """Four sets in a chain, of which the second and third are known to be linked."""
+    sets = [np.arange(k, k + 20, dtype=np.int64) for k in (0, 2, 4, 6)]
+    block = near_duplicates.Linked([10, 13], [10, 13], [sets[0], sets[3]], 80)
+    assert list(block.links(11, 11, sets[1])) == [(10, 11)]
+    assert list(block.links(12, 11, sets[2])) == [(13, 12)]
+    assert list(block.links(10, 10, sets[0])) == []
+
+
+def test_links_grow_with_the_documents(spark, monkeypatch):
+    """Groups of near copies, many of which are just too different from each other."""
+    found, links = [], near_duplicates._missing_links
+    monkeypatch.setattr(near_duplicates, "_missing_links", lambda *args: found.append(links(*args)) or found[-1])
+    monkeypatch.setattr(near_duplicates, "_BLOCK", 3000)
+    rng = random.Random(8)
+    for copies in (40, 160):
+        made = []
+        for group in range(3):
+            base = [_word(rng) for _ in range(100)]
+            for _ in range(copies):
+                text = list(base)
+                for at in rng.sample(range(100), 4):
+                    text[at] = _word(rng)
+                made.append(text)
+        table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(made)], "doc_id long, text string")
+        grouped = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(table, shingle_words=2).collect()}
+        sets = [{tuple(t[k : k + 2]) for k in range(99)} for t in made]
+        component = list(range(len(made)))
+        for a in range(len(made)):
+            for b in range(a):
+                if component[a] != component[b] and 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b]):
+                    low, high = sorted((component[a], component[b]))
+                    component = [low if c == high else c for c in component]
+        assert grouped == dict(enumerate(component))
+        assert found[-1].count() <= 3 * len(made)
 
 
 def test_phrases_are_found_and_judged(spark, docs, rows, empty, monkeypatch):
@@ -195,6 +226,23 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.plan_mix(sizes.limit(0)).count() == 0 and mixing.mix_documents(empty).count() == 0
 
 
+def test_mix_tells_documents_without_ids_apart(spark):
+    """Half of the documents lack an id; the mix takes one and a half times all words."""
+    for texts in ([f"word{i} and more" for i in range(2000)], ["the same words"] * 2000):
+        rows = [(i if i % 2 else None, t, "a", i) for i, t in enumerate(texts)]
+        table = spark.createDataFrame(rows, "doc_id long, text string, source string, _copy int").repartition(4)
+        assert mixing.mix_documents(table).count() == 3000
+
+
+def test_columns_of_any_name_come_back(spark):
+    names = ["n_rows", "row_number", "_spot", "_position", "_source", "_cut", "_copy", "_name", "_language", "row", "key", "number"]
+    rows = [(i, f"a text number {i}", "en", "a", *[f"{n}{i}" for n in names]) for i in range(20)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    expected = {r[4:] for r in rows}
+    for found in (sharding.assign_shards(table, 4), mixing.mix_documents(table, share=1), language.identify(table, table)):
+        assert {tuple(r) for r in found.select(*names).collect()} == expected
+
+
 def test_shards_are_even_and_repeatable(docs, rows, empty):
     found = sharding.assign_shards(docs, 4).select("doc_id", "shard", "slot").collect()
     per_shard = {s: sorted(r.slot for r in found if r.shard == s) for s in range(4)}
