@@ -7,6 +7,8 @@ that a lost executor repeats one stage's work at most.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,21 +17,31 @@ from ledgerlens.llm.tables import read_table
 from ledgerlens.session import new_run_dir
 
 
-def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: null texts and texts without letters.
+def known_language(
+    spark: SparkSession, docs: DataFrame, data_dir: str, wanted: Collection[str] | None = None, least_score: float = 0.5
+) -> DataFrame:
+    """Keep documents whose language is recognised, and note it in ``lang``.
 
-    Where no document is labelled with a language, there is none to learn, and
-    every text with letters is kept.
+    The languages are learnt from the documents that are labelled. A document
+    goes if it has no letters, if its language is not one of ``wanted`` (by
+    default all that were learnt), or if that language's probability is below
+    ``least_score``. Where no document is labelled there is nothing to learn:
+    every text with letters is kept then, and ``lang`` stays as it is.
     """
     model = language.train(docs.where(F.col("lang") != language.UNDETERMINED))
     if not model[0]:
         return docs.where(language.has_letters(F.col("text")))
-    return docs.where(language.language_of(docs, model)["lang"] != language.UNDETERMINED)
+    found = docs.select(F.struct("*").alias("row"), language.language_of(docs, model).alias("found"))
+    kept = (F.col("found.lang") != language.UNDETERMINED) & (F.col("found.score") >= least_score)
+    if wanted is not None:
+        kept &= F.col("found.lang").isin(*wanted)
+    return found.where(kept).select(F.col("row").withField("lang", F.col("found.lang")).alias("row")).select("row.*")
 
 
 def _named(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_name``, a hash of id and text: an id can be null, or given to several texts."""
-    return docs.withColumn("_name", F.xxhash64("doc_id", "text"))
+    """Each document as a struct ``row``, its ``text``, and its ``name``: a hash
+    of id and text, as an id can be null or given to several texts."""
+    return docs.select(F.struct("*").alias("row"), "text", F.xxhash64("doc_id", "text").alias("name"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,19 +51,19 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     texts that share an id are different documents.
     """
     named = _named(docs)
-    groups = near_duplicates.near_duplicate_groups(named.select(F.col("_name").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("_name"), "component_id").distinct()
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_name")
-    first = named.select("_name", "doc_id").join(groups, "_name").groupBy("component_id").agg(F.min(order).alias("first"))
-    return named.join(first.select("first._name"), "_name", "left_semi").dropDuplicates(["_name"]).select(*docs.columns)
+    groups = near_duplicates.near_duplicate_groups(named.select(F.col("name").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("name"), "component_id").distinct()
+    order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "name")
+    first = named.select(order.alias("order"), "name").join(groups, "name").groupBy("component_id").agg(F.min("order").alias("first"))
+    return named.join(first.select("first.name"), "name", "left_semi").dropDuplicates(["name"]).select("row.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more of the words repeat benchmark passages."""
     named = _named(docs)
-    found = positional_index.contamination(named.select(F.col("_name").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
-    found = found.where("contaminated").select(F.col("doc_id").alias("_name")).distinct()
-    return named.join(found, "_name", "left_anti").select(*docs.columns)
+    found = positional_index.contamination(named.select(F.col("name").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    found = found.where("contaminated").select(F.col("doc_id").alias("name")).distinct()
+    return named.join(found, "name", "left_anti").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
