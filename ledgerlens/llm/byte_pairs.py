@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +61,12 @@ class BytePairs:
     def _prepare(self) -> None:
         self._split = regex.compile(self._pattern).findall
         self._bytes = {i: token for token, i in self._ranks.items()}
-        self._known: dict[str, tuple[int, ...]] = {}
+        rank = self._ranks.get
+        splits = ((rank(token[:k]), rank(token[k:]), i) for token, i in self._ranks.items() for k in range(1, len(token)))
+        pairs = np.array([(a << 32 | b, i) for a, b, i in splits if a is not None and b is not None], np.int64).reshape(-1, 2)
+        self._pairs, self._merged = pairs[np.argsort(pairs[:, 0])].T.copy() if len(pairs) else np.array([[-2], [0]])
+        self._singles = np.array([rank(bytes([k])) for k in range(256)], np.int64)
+        self._known: dict[str, bytes] = {}
 
     def merge(self, data: bytes) -> list[int]:
         """Ids of a short stretch: the lowest ranking pair is merged until none is left."""
@@ -103,24 +107,72 @@ class BytePairs:
                 return left[:-width] + window + right[width:]
             width *= 2
 
-    def encode_match(self, data: bytes) -> list[int]:
-        """Ids of one match of the split pattern, however long."""
-        if len(data) <= _LEAF:
-            return self.merge(data)
-        middle = len(data) // 2
-        return self.join(self.encode_match(data[:middle]), self.encode_match(data[middle:]))
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text, which is halved while it is long and can be cut."""
-        border = _BORDER.search(text, len(text) // 2) if len(text) > _SLICE else None
-        if border:
-            return np.concatenate((self.encode(text[: border.end()]), self.encode(text[border.end() :])))
-        matches, known = self._split(text), self._known
+    def merge_all(self, stretches: list[bytes]) -> list[bytes]:
+        """The same as :meth:`merge` for each of many short stretches, side by side.
+
+        Ids come as bytes, four for each, which take a fraction of a list's memory.
+        """
+        ends = np.cumsum([len(x) for x in stretches])
+        ids = self._singles[np.frombuffer(b"".join(stretches), np.uint8)]
+        inner = np.ones(len(ids), bool)  # whether the next part belongs to the same stretch
+        inner[ends - 1] = False
+        none = len(self._ranks)
+        done, place = [], np.arange(len(ids))
+        while len(ids):
+            pairs = np.where(inner, ids << 32 | np.append(ids[1:], 0), -1)
+            at = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+            rank = np.where(self._pairs[at] == pairs, self._merged[at], none)
+            starts = np.flatnonzero(np.append(True, ~inner[:-1]))
+            lowest = np.minimum.reduceat(rank, starts)
+            sizes = np.diff(np.append(starts, len(ids)))
+            active = np.repeat(lowest < none, sizes)
+            done.append((place[~active], ids[~active]))
+            merges = active & (rank == np.repeat(lowest, sizes))
+            # Of overlapping places, as in a run of one letter, every other one from the left.
+            first = np.flatnonzero(merges & ~np.append(False, merges[:-1]))
+            at = np.flatnonzero(merges)
+            at = at[(at - first[np.searchsorted(first, at, "right") - 1]) % 2 == 0]
+            ids[at] = rank[at]
+            inner[at] = inner[at + 1]
+            active[at + 1] = False
+            ids, inner, place = ids[active], inner[active], place[active]
+        place, ids = (np.concatenate(x) for x in zip(*done))
+        order = np.argsort(place)
+        cuts = np.searchsorted(place[order], ends)
+        flat = ids[order].astype(np.int32).tobytes()
+        return [flat[4 * a : 4 * b] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist())]
+
+    def encode_matches(self, matches: list[bytes]) -> Iterator[bytes]:
+        """Ids, four bytes each, of non-empty matches of the split pattern, however long."""
+
+        def leaves(data: bytes) -> Iterator[bytes]:
+            if len(data) <= _LEAF:
+                yield data
+            else:
+                yield from leaves(data[: len(data) // 2])
+                yield from leaves(data[len(data) // 2 :])
+
+        def joined(size: int) -> list[int]:
+            if size <= _LEAF:
+                return np.frombuffer(next(merged), np.int32).tolist()
+            return self.join(joined(size // 2), joined(size - size // 2))
+
+        merged = iter(self.merge_all([leaf for data in matches for leaf in leaves(data)]) if matches else [])
+        return (next(merged) if len(data) <= _LEAF else np.array(joined(len(data)), np.int32).tobytes() for data in matches)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text. A long text is halved while it can be cut."""
+        long = {i: border.end() for i, t in enumerate(texts) if len(t) > _SLICE and (border := _BORDER.search(t, len(t) // 2))}
+        if long:
+            halves = {i: np.concatenate([self.encode([half])[0] for half in (texts[i][:end], texts[i][end:])]) for i, end in long.items()}
+            others = iter(self.encode([t for i, t in enumerate(texts) if i not in long]))
+            return [halves[i] if i in long else next(others) for i in range(len(texts))]
+        matches, known = [self._split(t) for t in texts], self._known
         if len(known) > _REMEMBERED:
             known.clear()
-        for match in set(matches).difference(known):
-            known[match] = tuple(self.encode_match(match.encode("utf-8", "surrogatepass")))
-        return np.fromiter(chain.from_iterable(map(known.__getitem__, matches)), np.int32)
+        new = list(set().union(*matches).difference(known))
+        known.update(zip(new, self.encode_matches([m.encode("utf-8", "surrogatepass") for m in new])))
+        return [np.frombuffer(b"".join(map(known.__getitem__, m)), np.int32) for m in matches]
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that ``ids`` stand for."""
@@ -134,7 +186,7 @@ def load_ranks(path: str) -> BytePairs:
 
 
 def _by_parts(column: pa.Array, name: str) -> Iterator[pa.Array]:
-    return (part.column(0) for part in chunks(pa.RecordBatch.from_arrays([column], [name]), name))
+    return (part.column(0) for part in chunks(pa.RecordBatch.from_arrays([column], [name]), name, _SLICE * 4))
 
 
 def encode(spark: SparkSession, text: Column, vocabulary: BytePairs) -> Column:
@@ -148,11 +200,12 @@ def encode(spark: SparkSession, text: Column, vocabulary: BytePairs) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        ids = [shared.value.encode(t.as_py() or "") for part in _by_parts(texts, "text") for t in part]
+        ids = [x for part in _by_parts(texts, "text") for x in shared.value.encode([t or "" for t in part.to_pylist()])]
         ends = np.concatenate(([0], np.cumsum([len(x) for x in ids], dtype=np.int64)))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
-    return ids_of(text)
+    # Marked so that what is made of the ids does not encode the text once more.
+    return ids_of.asNondeterministic()(text)
 
 
 def decode(spark: SparkSession, ids: Column, vocabulary: BytePairs) -> Column:

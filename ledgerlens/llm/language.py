@@ -145,7 +145,8 @@ def language_of(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> Column:
         lang = pa.array(names, pa.string()).take(pa.array(np.concatenate(best)))
         return pa.StructArray.from_arrays([lang, pa.array(np.concatenate(score))], ["lang", "score"])
 
-    return F.when(has_letters(F.col("text")), classify("text")).otherwise(nothing)
+    # Marked so that a filter on the result does not score every text a second time.
+    return F.when(has_letters(F.col("text")), classify.asNondeterministic()("text")).otherwise(nothing)
 
 
 def identify(docs: DataFrame, training: DataFrame, per_language: int = 5000) -> DataFrame:

@@ -29,7 +29,7 @@ def test_joined_halves_are_the_whole(vocabulary, reference):
     for _ in range(600):
         characters = rng.choice(["a", "ab", "aeinrst", "-=", "日本語の", "éx", " \n\t"])
         text = "".join(rng.choice(characters) for _ in range(rng.randint(1, 500)))
-        assert vocabulary.encode(text).tolist() == reference.encode_ordinary(text)
+        assert vocabulary.encode([text])[0].tolist() == reference.encode_ordinary(text)
 
 
 def test_long_texts_are_cut_at_borders(vocabulary, reference, monkeypatch):
@@ -38,7 +38,7 @@ def test_long_texts_are_cut_at_borders(vocabulary, reference, monkeypatch):
     words = ["it's", "  ", "\n\n ", "1234", "straße", "...", "x" * 90, "we'll", " ", "\u0085"]
     for _ in range(100):
         text = rng.choice(["", " "]).join(rng.choice(words) for _ in range(200))
-        assert vocabulary.encode(text).tolist() == reference.encode_ordinary(text)
+        assert vocabulary.encode([text])[0].tolist() == reference.encode_ordinary(text)
 
 
 def test_columns_round_trip(spark, vocabulary, reference):
