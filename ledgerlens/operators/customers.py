@@ -205,3 +205,25 @@ def upsell_targets(net: DataFrame, tiers: DataFrame, thresholds: Sequence[int] =
         (at_place(thresholds, place) - F.col("total_score")).cast("int").alias("points_missing"),
         F.date_add(F.to_date("last_order_ts"), F.col("_days")).alias("due_date"),
     )
+
+
+def rolling_customer_sales(net: DataFrame, days: int = 90) -> DataFrame:
+    """Per customer and purchase date: sales of the day, of the last ``days``
+    days up to it, and of as many days before those (0 if none).
+
+    Lines are summed per day first, so even the largest customer has no more
+    rows in a window than there are calendar days.
+    """
+    none = F.lit(0).cast("decimal(38,4)")
+    per_day = net.groupBy("customer_id", F.to_date("order_ts").alias("order_date")).agg(
+        F.sum("sales").cast("decimal(38,4)").alias("sales"))
+    dates = Window.partitionBy("customer_id").orderBy(F.unix_date("order_date"))
+
+    def sales_between(first: int, last: int) -> Column:
+        return F.coalesce(F.sum("sales").over(dates.rangeBetween(first, last)), none).cast("decimal(38,4)")
+
+    return per_day.select(
+        "customer_id", "order_date", "sales",
+        sales_between(1 - days, 0).alias(f"sales_{days}d"),
+        sales_between(1 - 2 * days, -days).alias(f"sales_prior_{days}d"),
+    )

@@ -177,3 +177,18 @@ def sales_revisions(lines: DataFrame, returns: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow)
     change = F.col("sales_added") - F.col("sales_removed")
     return per.withColumn("sales_known", F.sum(change).over(so_far).cast("decimal(38,4)"))
+
+
+def tier_when_ordered(net: DataFrame, tiers: DataFrame, last: dt.date) -> DataFrame:
+    """``net`` lines with ``tier``: the customer's at the latest month-end before the order's date.
+
+    ``tiers`` has as_of (month-ends up to ``last``), customer_id and tier.
+    Every line comes back once; the tier is null where the customer had none.
+
+    Month-ends are regular, so the one that applies follows from the order's
+    date, and the lookup is a plain join on customer and month-end. It also
+    deals the lines of a very large customer to several tasks.
+    """
+    applies = F.least(F.last_day(F.add_months(F.to_date("order_ts"), -1)), F.lit(last))
+    held = tiers.select(F.col("customer_id").alias("_customer"), F.col("as_of").alias("_as_of"), "tier")
+    return net.join(held, (F.col("customer_id") == F.col("_customer")) & (applies == F.col("_as_of")), "left").drop("_customer", "_as_of")

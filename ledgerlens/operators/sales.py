@@ -194,3 +194,33 @@ def returns_by_reason(lines: DataFrame, returns: DataFrame) -> DataFrame:
         per_order.join(reasons, "order_id").groupBy("reason", "category", "sub_category")
         .agg(F.count("*").alias("n_orders"), F.sum("n_lines").alias("n_lines"), F.sum("sales").cast("decimal(38,4)").alias("sales"))
     )
+
+
+CUBE_COLUMNS = ("region", "segment", "sub_category")
+
+
+def sales_cube(net: DataFrame) -> DataFrame:
+    """Net orders, lines, sales and profit by region, segment and sub-category
+    with every subtotal and the grand total.
+
+    ``all_regions``, ``all_segments`` and ``all_sub_categories`` tell which
+    columns a row totals; a null elsewhere is a stored null.
+
+    Orders are distinct per row, so subtotals cannot be added up from finer
+    rows. Instead each order is first reduced to one row per grouping it is
+    in, and then counts as one. ``net`` should be partitioned by ``order_id``:
+    then that happens in place, and only group totals are shuffled.
+    """
+    totals = [F.sum("n_lines").alias("n_lines"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit")]
+    lines = net.groupBy("order_id", *CUBE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
+    flags = ["all_regions", "all_segments", "all_sub_categories"]
+    groupings = F.array(*[
+        F.struct(*[F.lit(bool(number >> place & 1)).alias(flag) for place, flag in enumerate(flags)])
+        for number in range(2 ** len(flags))
+    ])
+    spread = lines.select("*", F.inline(groupings)).withColumns(
+        {c: F.when(~F.col(flag), F.col(c)) for c, flag in zip(CUBE_COLUMNS, flags)})
+    orders = spread.groupBy("order_id", *flags, *CUBE_COLUMNS).agg(*totals)
+    cube = orders.groupBy(*flags, *CUBE_COLUMNS).agg(F.count(F.lit(1)).alias("n_orders"), *totals)
+    return cube.withColumns({c: F.col(c).cast("decimal(38,4)") for c in ("sales", "profit")})

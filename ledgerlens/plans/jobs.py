@@ -141,6 +141,18 @@ def customer_tier_history(spark: SparkSession, data_dir: str, job_dir: str | Non
     return _publish(spark, history.tier_spans(scores), f"{out}/customer_tier_history")
 
 
+def tier_at_purchase(spark: SparkSession, data_dir: str, job_dir: str | None = None,
+        reuse: bool = False, first: dt.date = dt.date(2017, 1, 31),
+        last: dt.date = dt.date(2020, 12, 31)) -> DataFrame:
+    """Write every net order line with the tier its customer held when
+    ordering: that of the latest month-end from ``first`` to ``last`` before
+    the order's date. Returns the written table."""
+    out = _dir(spark, data_dir, job_dir, "tier_at_purchase")
+    tiers = history.with_tier(scores_as_of(spark, data_dir, *history.month_ends(first, last)))
+    net = _net(spark, data_dir, out, reuse).select("row_id", "order_id", "customer_id", "order_ts", "sales")
+    return _publish(spark, history.tier_when_ordered(net, tiers, last), f"{out}/tier_at_purchase")
+
+
 def _tiers(spark: SparkSession, data_dir: str, out: str, reuse: bool) -> DataFrame:
     table = try_read(spark, f"{out}/customer_tiers") if reuse else None
     return table if table is not None else rfm.customer_tiers(_scores(spark, data_dir, out, reuse))

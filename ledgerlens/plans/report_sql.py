@@ -134,18 +134,15 @@ FROM net GROUP BY 1 ORDER BY 1"""
 REPS_PER_AREA_SQL = """SELECT area, CAST(count(DISTINCT sales_rep) AS BIGINT) AS n_reps
 FROM managers GROUP BY area"""
 
-AREA_WORKLOAD_SQL = _WITH_NET + f""", joined AS (
-  SELECT m.area, m.branch, n.order_id, n.customer_id
-  FROM managers m LEFT JOIN net n ON m.area = n.region
-  WHERE n.order_id IS NOT NULL),
-per AS (
-  SELECT area, CAST(count(DISTINCT branch) AS BIGINT) AS n_branches,
-    CAST(count(DISTINCT order_id) AS BIGINT) AS n_orders,
+AREA_WORKLOAD_SQL = _WITH_NET + f""", branches AS (
+  SELECT area, CAST(count(DISTINCT branch) AS BIGINT) AS n_branches FROM managers GROUP BY area),
+demand AS (
+  SELECT region, CAST(count(DISTINCT order_id) AS BIGINT) AS n_orders,
     CAST(count(DISTINCT customer_id) AS BIGINT) AS n_customers
-  FROM joined GROUP BY area)
+  FROM net GROUP BY region)
 SELECT area, n_branches, n_orders, {_cr('n_orders', 'n_branches', 0)} AS orders_per_branch,
   n_customers, {_cr('n_customers', 'n_branches', 0)} AS customers_per_branch
-FROM per ORDER BY orders_per_branch DESC, customers_per_branch DESC"""
+FROM branches JOIN demand ON region = area ORDER BY orders_per_branch DESC, customers_per_branch DESC"""
 
 LATEST_ORDER_TS_SQL = "SELECT max(order_ts) AS latest_order_ts FROM order_lines"
 
@@ -325,23 +322,23 @@ SELECT category, sub_category, CAST(n_buyers AS BIGINT) AS n_buyers,
   {_r('q', 2)} AS avg_quantity, {_r('s', 0)} AS avg_sales, {_r('u', 0)} AS avg_unit_sales
 FROM per ORDER BY buyer_ratio DESC, avg_sales DESC"""
 
-FIRST_VS_REPEAT_ORDERS_SQL = _WITH_NET + f""", l AS (
-  SELECT *, dense_rank() OVER (PARTITION BY customer_id ORDER BY order_id) = 1 AS is_first,
-    round(sales / nullif(quantity, 0), 0) AS us, round(profit / nullif(quantity, 0), 0) AS up
-  FROM net),
-per AS (
-  SELECT category, sub_category,
-    count(*) FILTER (WHERE is_first) AS fn, avg(us) FILTER (WHERE is_first) AS fus,
-    avg(up) FILTER (WHERE is_first) AS fup, avg(discount) FILTER (WHERE is_first) AS fd,
-    count(*) FILTER (WHERE NOT is_first) AS rn, avg(us) FILTER (WHERE NOT is_first) AS rus,
-    avg(up) FILTER (WHERE NOT is_first) AS rup, avg(discount) FILTER (WHERE NOT is_first) AS rd
-  FROM l GROUP BY 1, 2)
-SELECT category, sub_category,
-  {_cr('fn', 'sum(fn) OVER ()', 2)} AS first_ratio, {_r('fus', 0)} AS first_unit_sales,
-  {_r('fup', 0)} AS first_unit_profit, {_r('fd', 2)} AS first_discount,
-  {_cr('rn', 'sum(rn) OVER ()', 2)} AS repeat_ratio, {_r('rus', 0)} AS repeat_unit_sales,
-  {_r('rup', 0)} AS repeat_unit_profit, {_r('rd', 2)} AS repeat_discount
-FROM per ORDER BY category ASC, sub_category DESC"""
+def _side_sql(side: str, name: str) -> str:
+    """Measures of one side of first and repeat orders, per sub-category."""
+    rows = f"FILTER (WHERE side = '{side}')"
+    return f"""{_cr(f'count(*) {rows}', f'sum(count(*) {rows}) OVER ()', 2)} AS {name}_ratio,
+  {_r(f'avg(unit_sales) {rows}', 0)} AS {name}_unit_sales, {_r(f'avg(unit_profit) {rows}', 0)} AS {name}_unit_profit,
+  {_r(f'avg(discount) {rows}', 2)} AS {name}_discount"""
+
+
+FIRST_VS_REPEAT_ORDERS_SQL = _WITH_NET + f""", lowest AS (
+  SELECT customer_id, min(order_id) AS first_id FROM net GROUP BY customer_id),
+sided AS (
+  SELECT category, sub_category, discount, CASE WHEN order_id = first_id THEN 'first' ELSE 'repeat' END AS side,
+    round(sales / nullif(quantity, 0), 0) AS unit_sales, round(profit / nullif(quantity, 0), 0) AS unit_profit
+  FROM net JOIN lowest USING (customer_id))
+SELECT category, sub_category, {_side_sql('first', 'first')},
+  {_side_sql('repeat', 'repeat')}
+FROM sided GROUP BY category, sub_category ORDER BY category ASC, sub_category DESC"""
 
 COHORT_RETENTION_SQL = _WITH_NET + """, c AS (
   SELECT customer_id, strftime(min(order_ts), '%Y-%m') AS cohort_month FROM order_lines GROUP BY 1)
@@ -542,3 +539,63 @@ SELECT product_a, product_b, CAST(p.n AS BIGINT) AS n_orders, CAST(ca.n AS BIGIN
   CAST(cb.n AS BIGINT) AS n_orders_b,
   CAST(p.n AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM net) / (CAST(ca.n AS DOUBLE) * cb.n) AS lift
 FROM p JOIN c ca ON ca.product_id = product_a JOIN c cb ON cb.product_id = product_b"""
+
+TIER_AT_PURCHASE_SQL = f"""WITH {_scores_as_of(_MONTH_ENDS)},
+{_NET}
+SELECT row_id, order_id, net.customer_id, order_ts, sales, tier
+FROM net LEFT JOIN tiers ON tiers.customer_id = net.customer_id
+  AND as_of = (SELECT max(d.as_of) FROM dates d WHERE d.as_of < CAST(order_ts AS DATE))"""
+
+OPEN_RETURN_WINDOWS_SQL = """WITH o AS (
+  SELECT l.bought, r.returned, l.sales
+  FROM (SELECT order_id, CAST(min(order_ts) AS DATE) AS bought, sum(sales) AS sales FROM order_lines GROUP BY 1) l
+  JOIN (SELECT order_id, CAST(min(logged_at) AS DATE) AS returned FROM order_returns GROUP BY 1) r USING (order_id)
+  WHERE bought < returned),
+days AS (SELECT CAST(unnest(range(min(bought), max(returned), INTERVAL 1 DAY)) AS DATE) AS day FROM o)
+SELECT day, CAST(count(bought) AS BIGINT) AS n_open, CAST(coalesce(sum(sales), 0) AS DECIMAL(38,4)) AS sales_open
+FROM days LEFT JOIN o ON day >= bought AND day < returned GROUP BY day"""
+
+LATE_ARRIVAL_PROFILE_SQL = """WITH l AS (
+  SELECT region, strftime(order_ts, '%Y-%m') AS order_month, order_id, CAST(order_ts AS DATE) AS placed,
+    CAST(loaded_at AS DATE) AS loaded FROM order_lines),
+r AS (SELECT order_id, CAST(min(logged_at) AS DATE) AS returned FROM order_returns GROUP BY 1),
+loads AS (
+  SELECT region, order_month, list_sort(list(date_diff('day', placed, loaded))) AS d FROM l GROUP BY 1, 2),
+backs AS (
+  SELECT region, order_month, list_sort(list(days)) AS d FROM (
+    SELECT region, order_month, date_diff('day', min(placed), returned) AS days
+    FROM l JOIN r USING (order_id) GROUP BY region, order_month, order_id, returned) GROUP BY 1, 2)
+SELECT loads.region, loads.order_month, CAST(len(loads.d) AS BIGINT) AS n_lines,
+""" + ",\n".join(
+    [f"  CAST(loads.d[1 + (len(loads.d) - 1) * {p} // 100] AS INTEGER) AS load_p{p}" for p in (50, 90, 99)]
+    + ["  CAST(coalesce(len(backs.d), 0) AS BIGINT) AS n_returns"]
+    + [f"  CAST(backs.d[1 + (len(backs.d) - 1) * {p} // 100] AS INTEGER) AS return_p{p}" for p in (50, 90, 99)]
+) + """
+FROM loads LEFT JOIN backs ON loads.region IS NOT DISTINCT FROM backs.region AND loads.order_month = backs.order_month"""
+
+SALES_CUBE_SQL = _WITH_NET + """SELECT grouping(region) = 1 AS all_regions, grouping(segment) = 1 AS all_segments,
+  grouping(sub_category) = 1 AS all_sub_categories, region, segment, sub_category,
+  CAST(count(DISTINCT order_id) AS BIGINT) AS n_orders, CAST(count(*) AS BIGINT) AS n_lines,
+  CAST(sum(sales) AS DECIMAL(38,4)) AS sales, CAST(sum(profit) AS DECIMAL(38,4)) AS profit
+FROM net GROUP BY CUBE (region, segment, sub_category)"""
+
+ROLLING_CUSTOMER_SALES_SQL = _WITH_NET + """, d AS (
+  SELECT customer_id, CAST(order_ts AS DATE) AS order_date, sum(sales) AS sales FROM net GROUP BY 1, 2)
+SELECT a.customer_id, a.order_date, CAST(a.sales AS DECIMAL(38,4)) AS sales,
+  CAST(sum(b.sales) FILTER (WHERE b.order_date > a.order_date - 90) AS DECIMAL(38,4)) AS sales_90d,
+  CAST(coalesce(sum(b.sales) FILTER (WHERE b.order_date <= a.order_date - 90), 0) AS DECIMAL(38,4)) AS sales_prior_90d
+FROM d a JOIN d b ON a.customer_id = b.customer_id AND b.order_date BETWEEN a.order_date - 179 AND a.order_date
+GROUP BY a.customer_id, a.order_date, a.sales"""
+
+EVENT_FUNNEL_SQL = """WITH e AS (SELECT DISTINCT user_id, ts, event_type FROM events WHERE user_id IS NOT NULL),
+s1 AS (SELECT DISTINCT user_id, ts AS start, ts FROM e WHERE event_type = 'signup'),
+s2 AS (SELECT DISTINCT user_id, start, e.ts FROM s1 JOIN e USING (user_id)
+       WHERE event_type = 'view' AND e.ts > s1.ts AND e.ts <= start + INTERVAL 24 HOUR),
+s3 AS (SELECT DISTINCT user_id, start, e.ts FROM s2 JOIN e USING (user_id)
+       WHERE event_type = 'click' AND e.ts > s2.ts AND e.ts <= start + INTERVAL 24 HOUR),
+s4 AS (SELECT DISTINCT user_id, start, e.ts FROM s3 JOIN e USING (user_id)
+       WHERE event_type = 'purchase' AND e.ts > s3.ts AND e.ts <= start + INTERVAL 24 HOUR)
+SELECT CAST(1 AS INTEGER) AS step, 'signup' AS event_type, CAST(count(DISTINCT user_id) AS BIGINT) AS n_users FROM s1
+UNION ALL SELECT 2, 'view', count(DISTINCT user_id) FROM s2
+UNION ALL SELECT 3, 'click', count(DISTINCT user_id) FROM s3
+UNION ALL SELECT 4, 'purchase', count(DISTINCT user_id) FROM s4"""

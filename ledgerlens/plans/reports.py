@@ -13,10 +13,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import approx, clusters, customers, forecast, history, products, rfm, sales, stats
+from ledgerlens.operators import approx, clusters, customers, delays, forecast, funnel, history, products, rfm, sales, stats
 from ledgerlens.operators.net import exclude_returns
 from ledgerlens.session import apply_runtime_defaults, materialize
-from ledgerlens.sources import read_managers, read_order_lines, read_order_returns
+from ledgerlens.sources import read_events, read_managers, read_order_lines, read_order_returns
 
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +93,12 @@ def returns_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.returns_by_reason(read_order_lines(spark, data_dir), read_order_returns(spark, data_dir))
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net orders, lines, sales and profit with every subtotal."""
+    lines = load_lines(spark, data_dir).select("order_id", *sales.CUBE_COLUMNS, "sales", "profit")
+    return sales.sales_cube(exclude_returns(lines.repartition("order_id"), read_order_returns(spark, data_dir)))
+
+
 def monthly_lines_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net lines per month and year, 2017 to 2020."""
     return sales.monthly_lines_by_year(load_net(spark, data_dir))
@@ -308,6 +314,17 @@ def first_purchase_hour_weekday(spark: SparkSession, data_dir: str) -> DataFrame
     return customers.first_purchase_hour_weekday(load_net(spark, data_dir))
 
 
+def rolling_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and purchase date: sales over the last 90 days and the 90 before."""
+    return customers.rolling_customer_sales(load_net(spark, data_dir))
+
+
+def event_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who get from signing up to a purchase within a day, step by step."""
+    apply_runtime_defaults(spark)
+    return funnel.event_funnel(read_events(spark, data_dir))
+
+
 def _net_and_tiers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     net = load_net(spark, data_dir)
     return net, rfm.customer_tiers(rfm.rfm_scores(materialize(spark, rfm.rfm_metrics(net))))
@@ -344,8 +361,12 @@ def order_repurchase_interval_by_tier(spark: SparkSession, data_dir: str) -> Dat
 
 
 def upsell_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers below VIP: next tier, missing points, next order due."""
-    return customers.upsell_targets(*_net_and_tiers(spark, data_dir))
+    """Customers below VIP: next tier, missing points, next order due.
+
+    The tiers are written first: filtering them would otherwise repeat the
+    rank lookups behind each score."""
+    net, tiers = _net_and_tiers(spark, data_dir)
+    return customers.upsell_targets(net, materialize(spark, tiers))
 
 
 def rfm_weighted_grades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,6 +405,17 @@ def monthly_sales_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.sales_revisions(load_lines(spark, data_dir), read_order_returns(spark, data_dir))
 
 
+def open_return_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: orders bought but not yet logged as returned, with their sales."""
+    return delays.open_return_windows(load_lines(spark, data_dir), read_order_returns(spark, data_dir))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of the days until lines are loaded and returns are logged."""
+    counts = delays.delay_counts(load_lines(spark, data_dir), read_order_returns(spark, data_dir))
+    return delays.delay_percentiles(counts)
+
+
 def repurchase_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2020, 9, 30)) -> DataFrame:
     """Probability of buying in the next three months, and what happened."""
     lines, returns = load_lines(spark, data_dir), read_order_returns(spark, data_dir)

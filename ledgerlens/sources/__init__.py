@@ -6,6 +6,7 @@ from ledgerlens.sources.schemas import (
     ORDER_RETURNS_SCHEMA,
 )
 from ledgerlens.sources.tables import (
+    read_events,
     read_managers,
     read_order_lines,
     read_order_returns,
@@ -17,6 +18,7 @@ __all__ = [
     "MANAGERS_SCHEMA",
     "ORDER_LINES_SCHEMA",
     "ORDER_RETURNS_SCHEMA",
+    "read_events",
     "read_managers",
     "read_order_lines",
     "read_order_returns",

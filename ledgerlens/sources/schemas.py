@@ -1,4 +1,4 @@
-"""Declared schemas of the three raw tables.
+"""Declared schemas of the raw tables.
 
 The order system delivers these columns and types; readers enforce them so
 that a file with a drifted type fails loudly or is cast, never silently
@@ -48,4 +48,16 @@ MANAGERS_SCHEMA = T.StructType(
     ]
 )
 
+# What visitors of the web shop do; ts is local time.
+EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]
+)
+
 ORDER_LINES_COLUMNS = [f.name for f in ORDER_LINES_SCHEMA.fields]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.sources.schemas import (
+    EVENTS_SCHEMA,
     MANAGERS_SCHEMA,
     ORDER_LINES_SCHEMA,
     ORDER_RETURNS_SCHEMA,
@@ -47,6 +48,11 @@ def read_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, table_path(data_dir, "managers"), MANAGERS_SCHEMA)
 
 
+def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web shop's events of ``data_dir`` with their declared schema."""
+    return _read(spark, table_path(data_dir, "events"), EVENTS_SCHEMA)
+
+
 def read_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Order lines and returns of ``data_dir``, the inputs of most reports."""
     return read_order_lines(spark, data_dir), read_order_returns(spark, data_dir)

@@ -20,7 +20,7 @@ ORACLES.pop("net_order_lines", None)
 ORACLES.pop("returned_orders", None)
 ORACLES.pop("rfm_effect_views", None)
 
-TABLES = ("order_lines", "order_returns", "managers")
+TABLES = ("order_lines", "order_returns", "managers", "events")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

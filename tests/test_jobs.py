@@ -17,6 +17,7 @@ JOB_SQL = {
     "customer_grade_report": report_sql.CUSTOMER_GRADE_REPORT_SQL,
     "sales_eda_report": report_sql.SALES_EDA_REPORT_SQL,
     "customer_tier_history": report_sql.CUSTOMER_TIER_HISTORY_SQL,
+    "tier_at_purchase": report_sql.TIER_AT_PURCHASE_SQL,
     "tier_action_report": report_sql.TIER_ACTION_REPORT_SQL,
 }
 
