@@ -29,7 +29,7 @@ def event_funnel(events: DataFrame, steps: Sequence[str] = DEFAULT_STEPS, within
     at = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', ts)")
     known = events.where(F.col("event_type").isin(*steps)).select("user_id", "event_type", at.alias("at")).where("user_id is not null and at is not null")
     span = F.floor(F.col("at") / limit)
-    rows = known.select("*", span.alias("own"), F.explode(F.array(span, span - 1)).alias("span")).distinct()
+    rows = known.select("*", span.alias("own"), F.explode(F.array(span, span - 1)).alias("span"))
 
     earlier = Window.partitionBy("user_id", "span").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("start", F.when((F.col("event_type") == steps[0]) & (F.col("own") == F.col("span")), F.col("at")))

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import approx, clusters, customers, delays, forecast, funnel, history, products, rfm, sales, stats
+from ledgerlens.operators import approx, clusters, customer_value, customers, delays, forecast, funnel, history, products, rfm, sales, stats
 from ledgerlens.operators.net import exclude_returns
 from ledgerlens.session import apply_runtime_defaults, materialize
 from ledgerlens.sources import read_events, read_managers, read_order_lines, read_order_returns
@@ -423,6 +423,13 @@ def repurchase_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.
     return forecast.with_outcome(forecast.buying_probability(known), lines, returns, as_of)
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2019, 12, 31)) -> DataFrame:
+    """Expected sales per customer in the next twelve months, and what they spent."""
+    lines, returns = load_lines(spark, data_dir), read_order_returns(spark, data_dir)
+    known = materialize(spark, customer_value.purchase_history(lines, returns, as_of))
+    return customer_value.with_actual_sales(customer_value.expected_sales(known, as_of), lines, returns, as_of)
+
+
 # Approximate reports
 
 
