@@ -3,25 +3,21 @@
 A late return removes an order that may have been counted long ago, and a
 late line changes a month or a customer far in the past, so the tables
 cannot be maintained by adding deltas alone (a latest order time, or a
-distinct order count, cannot be "subtracted"). Instead each rollup keeps:
-
-- a fact log: the batch's lines reduced to one row per order and output
-  key, written to its own ``batch_id`` partition (re-running a batch
-  overwrites that partition, so a batch applied twice counts once);
-- a returns log: the batch's returned order ids, likewise per batch;
-- the result table, partitioned so a batch touches few partitions
-  (calendar month, day, or a hash bucket of the key).
-
-Applying a batch finds the result partitions it touches (its own lines,
-plus the partitions of earlier orders it returns) and recomputes exactly
-those from the fact log (partition-pruned) minus all returns. Every other
-partition keeps its files. The result after any batch equals a full
-recomputation.
-
-Every partition has two sides. New rows are written to the side that is
-not in use, and a short list of the sides in use is replaced last. So a
-stop at any point leaves the previous table whole, for readers and for the
-next run of the batch.
+distinct order count, cannot be "subtracted"). Instead each rollup keeps two
+logs, written per batch: its lines reduced to one row per order and output
+key, and its returned order ids. A batch recomputes from the logs exactly the
+keys that it touches: those of its own lines, and of earlier orders that it
+returns. The result after any batch equals a full recomputation.
+
+The result is written to a new folder named by the batch, together with the
+untouched rows of the last one, and the batch is then noted as applied.
+Readers take the result of the batch that was noted last, so a stop at any
+point leaves them a whole table, and the batch is run again from its start.
+Earlier results stay where they are; remove them by age as the storage allows.
+
+A table partitioned by its keys is kept in one place instead, and only the
+partitions that a batch touches are overwritten. After a stop in between, the
+next run of the batch overwrites them once more, with the same rows.
 
 The same step serves plain batch jobs and Structured Streaming
 ``foreachBatch`` sinks, whose batch ids come from the stream checkpoint.
@@ -34,69 +30,49 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.plans.tables import overwrite_partitions, try_read, write_table
 
-# Hash buckets of keys that have no natural partition (customers, regions).
-# A batch rewrites the buckets it touches, so the count trades rewrite size
-# against the number of partition folders each batch commits.
-DEFAULT_BUCKETS = 16
-
 
 @dataclass(frozen=True)
 class Rollup:
     """An aggregate table maintained from line and return batches.
 
     ``facts`` reduces a batch of lines to per-order rows that carry the
-    table's partition columns; ``finalize`` turns net facts (returned
-    orders removed) into result rows, partition columns included;
-    ``columns`` is the result schema as a DDL string without partition
-    columns. ``helper_cols`` are partition columns that only place rows
-    and are dropped on read. With a ``key``, a batch merges only the keys
-    it touches into their partitions; without one it recomputes the
-    touched partitions whole.
+    table's ``keys``; ``finalize`` turns net facts (returned orders removed)
+    into result rows, one per key; ``columns`` is the result schema as a DDL
+    string. With ``by_partition`` the table is partitioned by its keys.
     """
 
     name: str
-    partition_cols: tuple[str, ...]
+    keys: tuple[str, ...]
     facts: Callable[[DataFrame], DataFrame]
     finalize: Callable[[DataFrame], DataFrame]
     columns: str
-    helper_cols: tuple[str, ...] = ()
-    key: str | None = None
-
+    by_partition: bool = False
 
-def key_bucket(col: str, buckets: int = DEFAULT_BUCKETS):
-    """A stable hash bucket of a column (NULL has a bucket too)."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+    @property
+    def names(self) -> list[str]:
+        return StructType.fromDDL(self.columns).names
 
 
-def _customer_facts(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("order_id", "customer_id").agg(
+CUSTOMER_METRICS = Rollup(
+    name="customer_metrics",
+    keys=("customer_id",),
+    facts=lambda lines: lines.groupBy("order_id", "customer_id").agg(
         F.max("order_ts").alias("max_ts"),
         F.sum("sales").alias("sales"),
         F.count(F.lit(1)).alias("n_lines"),
-    ).withColumn("bucket", key_bucket("customer_id"))
-
-
-def _customer_finalize(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("bucket", "customer_id").agg(
+    ),
+    finalize=lambda facts: facts.groupBy("customer_id").agg(
         F.max("max_ts").alias("last_order_ts"),
         F.count_distinct("order_id").alias("frequency"),
         F.sum("sales").cast("decimal(38,4)").alias("monetary"),
         F.sum("n_lines").cast("long").alias("n_lines"),
-    )
-
-
-CUSTOMER_METRICS = Rollup(
-    name="customer_metrics",
-    partition_cols=("bucket",),
-    facts=_customer_facts,
-    finalize=_customer_finalize,
+    ),
     columns="customer_id bigint, last_order_ts timestamp_ntz, frequency bigint, "
             "monetary decimal(38,4), n_lines bigint",
-    helper_cols=("bucket",),
-    key="customer_id",
 )
 
 
@@ -109,110 +85,65 @@ def _money_facts(lines: DataFrame, *keys) -> DataFrame:
     )
 
 
-def _money_final(facts: DataFrame, *keys) -> list:
-    return [
+def _money_totals(facts: DataFrame, *keys: str) -> DataFrame:
+    return facts.groupBy(*keys).agg(
         F.count_distinct("order_id").alias("n_orders"),
         F.sum("n_lines").cast("long").alias("n_lines"),
         F.sum("sales").cast("decimal(38,4)").alias("sales"),
         F.sum("quantity").cast("long").alias("quantity"),
         F.sum("profit").cast("decimal(38,4)").alias("profit"),
-    ]
-
-
-def _month_key(date_col: str):
-    """yyyymm of a date, the partition of daily rows (a month of days per
-    partition keeps the table at a few dozen partitions per year)."""
-    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
+    )
 
 
 DAILY_NET_SALES = Rollup(
     name="daily_net_sales",
-    partition_cols=("month_key",),
-    facts=lambda lines: _money_facts(lines, F.to_date("order_ts").alias("order_date")).withColumn(
-        "month_key", _month_key("order_date")),
-    finalize=lambda facts: facts.groupBy("month_key", "order_date").agg(*_money_final(facts)).select(
-        "month_key", "order_date", "n_orders", "n_lines", "sales", "profit"),
+    keys=("order_date",),
+    facts=lambda lines: _money_facts(lines, F.to_date("order_ts").alias("order_date")),
+    finalize=lambda facts: _money_totals(facts, "order_date").drop("quantity"),
     columns="order_date date, n_orders bigint, n_lines bigint, sales decimal(38,4), profit decimal(38,4)",
-    helper_cols=("month_key",),
 )
 
 REGION_SALES = Rollup(
     name="region_sales",
-    partition_cols=("bucket",),
-    facts=lambda lines: _money_facts(lines, "region").withColumn("bucket", key_bucket("region", 16)),
-    finalize=lambda facts: facts.groupBy("bucket", "region").agg(*_money_final(facts)).select(
-        "bucket", "region", "n_lines", "sales", "quantity", "profit"),
+    keys=("region",),
+    facts=lambda lines: _money_facts(lines, "region"),
+    finalize=lambda facts: _money_totals(facts, "region").drop("n_orders"),
     columns="region string, n_lines bigint, sales decimal(38,4), quantity bigint, profit decimal(38,4)",
-    helper_cols=("bucket",),
 )
 
 MONTHLY_SALES = Rollup(
     name="monthly_sales",
-    partition_cols=("year", "month"),
+    keys=("year", "month"),
     facts=lambda lines: _money_facts(
         lines, F.year("order_ts").alias("year"), F.month("order_ts").alias("month")),
-    finalize=lambda facts: facts.groupBy("year", "month").agg(*_money_final(facts)).select(
-        "year", "month", "n_orders", "n_lines", "sales", "profit"),
-    columns="n_orders bigint, n_lines bigint, sales decimal(38,4), profit decimal(38,4)",
+    finalize=lambda facts: _money_totals(facts, "year", "month").drop("quantity"),
+    columns="year int, month int, n_orders bigint, n_lines bigint, sales decimal(38,4), profit decimal(38,4)",
+    by_partition=True,
 )
 
 
-def _paths(state_dir: str) -> dict[str, str]:
-    return {
-        "facts": f"{state_dir}/facts",
-        "returns": f"{state_dir}/returns",
-        "table": f"{state_dir}/table",
-        "published": f"{state_dir}/_published",
-        "commits": f"{state_dir}/_commits",
-    }
-
-
-def is_committed(spark: SparkSession, state_dir: str, batch_id: int) -> bool:
-    return try_read(spark, f"{_paths(state_dir)['commits']}/batch_id={batch_id}") is not None
-
+def _last_applied(spark: SparkSession, state_dir: str) -> tuple[int, int] | None:
+    """Number and id of the batch applied last; None before the first."""
+    applied = try_read(spark, f"{state_dir}/applied")
+    last = None if applied is None else applied.orderBy(F.desc("number")).select("number", "batch_id").first()
+    return None if last is None else tuple(last)
 
-def _folder(parts: list[str], values: tuple) -> str:
-    return "/".join(f"{c}={v}" for c, v in zip(parts, values))
 
-
-def _published(spark: SparkSession, state_dir: str) -> tuple[int, dict[str, int]]:
-    """Number of the last publication and the side each live partition is on."""
-    lists = try_read(spark, _paths(state_dir)["published"])
-    last = None if lists is None else lists.orderBy(F.desc("number")).select("number", "live").first()
-    return (0, {}) if last is None else (last["number"], dict(last["live"]))
-
-
-def _publish(spark: SparkSession, state_dir: str, number: int, live: dict[str, int]) -> None:
-    """Make ``live`` the current partitions, in one step.
-
-    Two lists take turns, so that the last one stays readable until the new
-    one is complete.
-    """
-    listed = spark.createDataFrame([(number, live)], "number bigint, live map<string, int>").coalesce(1)
-    write_table(listed, f"{_paths(state_dir)['published']}/turn={number % 2}")
+def is_applied(spark: SparkSession, state_dir: str, batch_id: int) -> bool:
+    return try_read(spark, f"{state_dir}/applied/batch_id={batch_id}") is not None
 
 
-def _read_live(spark: SparkSession, state_dir: str, live: dict[str, int]) -> DataFrame | None:
-    """The rows of the given live partitions; None if there are none."""
-    if not live:
-        return None
-    table = _paths(state_dir)["table"]
-    folders = [f"{table}/side={side}/{folder}" for folder, side in sorted(live.items())]
-    return spark.read.option("basePath", table).parquet(*folders).drop("side")
+def _note_applied(spark: SparkSession, state_dir: str, batch_id: int, number: int) -> None:
+    """Make the batch's result the current one."""
+    write_table(spark.createDataFrame([(number,)], "number bigint").coalesce(1), f"{state_dir}/applied/batch_id={batch_id}")
 
 
-def _partition_filter(parts: list[str], touched: list[tuple]):
-    """A static filter on partition columns selecting the touched partitions
-    (pruned at the scan, so untouched partitions are never read)."""
-    if len(parts) == 1:
-        return F.col(parts[0]).isin([v[0] for v in touched])
-    cond = F.lit(False)
-    for values in touched:
-        match = F.lit(True)
-        for c, v in zip(parts, values):
-            match = match & (F.col(c) == F.lit(v))
-        cond = cond | match
-    return cond
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on all columns of ``keys``, in which nulls are equal."""
+    names = keys.columns
+    keys = keys.toDF(*[f"_{c}" for c in names])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names]
+    return rows.join(keys, same, how)
 
 
 def apply_batch(spark: SparkSession, rollup: Rollup, state_dir: str, lines: DataFrame,
@@ -222,81 +153,50 @@ def apply_batch(spark: SparkSession, rollup: Rollup, state_dir: str, lines: Data
     Idempotent: running the same batch id again, whole or after a stop,
     leaves the same table.
     """
-    if is_committed(spark, state_dir, batch_id):
+    if is_applied(spark, state_dir, batch_id):
         return
-    p = _paths(state_dir)
-    parts = list(rollup.partition_cols)
-    write_table(rollup.facts(lines), f"{p['facts']}/batch_id={batch_id}", partition_by=parts)
+    new_facts = rollup.facts(lines)
+    write_table(new_facts, f"{state_dir}/facts/batch_id={batch_id}")
     write_table(returns.select("order_id").where(F.col("order_id").isNotNull()).distinct(),
-                f"{p['returns']}/batch_id={batch_id}")
-
-    # Declared, because a log that holds only returns so far has no files.
-    schema = rollup.facts(lines).schema.add("batch_id", "integer")
-    facts = spark.read.schema(schema).parquet(p["facts"])
-    all_returns = spark.read.parquet(p["returns"]).select("order_id")
-    batch_facts = facts.where(F.col("batch_id") == batch_id)
-    returned_facts = facts.join(
-        spark.read.parquet(f"{p['returns']}/batch_id={batch_id}"), "order_id", "left_semi")
-    # The touched set is bounded by the number of partitions (months or
-    # hash buckets), not by the data, so it is safe to collect.
-    touched = [
-        tuple(r) for r in batch_facts.select(*parts)
-        .unionByName(returned_facts.select(*parts)).distinct().collect()
-    ]
-    if touched:
-        number, live = _published(spark, state_dir)
-        sides = {values: 1 - live.get(_folder(parts, values), 1) for values in touched}
-        in_touched = _partition_filter(parts, touched)
-        net_facts = facts.where(in_touched)
-        current = None
-        if rollup.key:
-            # Merge: recompute only the keys this batch changed and keep the
-            # other rows of their partitions as they are.
-            keys = batch_facts.select(rollup.key).unionByName(
-                returned_facts.select(rollup.key)).distinct()
-            net_facts = net_facts.join(keys, rollup.key, "left_semi")
-            affected = {_folder(parts, values) for values in touched}
-            current = _read_live(spark, state_dir, {f: side for f, side in live.items() if f in affected})
-        result = rollup.finalize(net_facts.join(all_returns, "order_id", "left_anti"))
-        if current is not None:
-            kept = current.join(keys, rollup.key, "left_anti")
-            result = kept.select(*result.columns).unionByName(result)
-        result = result.persist()
-        try:
-            present = {tuple(r) for r in result.select(*parts).distinct().collect()}
-            if present:
-                side_of = spark.createDataFrame(
-                    [(*values, side) for values, side in sides.items()],
-                    ", ".join(f"{c} int" for c in [*parts, "side"]))
-                overwrite_partitions(result.join(F.broadcast(side_of), parts), p["table"], ["side", *parts])
-        finally:
-            result.unpersist()
-        for values, side in sides.items():
-            live.pop(_folder(parts, values), None)
-            if values in present:
-                live[_folder(parts, values)] = side
-        _publish(spark, state_dir, number + 1, live)
-    write_table(spark.createDataFrame([(batch_id,)], "applied bigint").coalesce(1),
-                f"{p['commits']}/batch_id={batch_id}")
+                f"{state_dir}/returns/batch_id={batch_id}")
+
+    # Declared, because a log that holds only returns so far has no rows to tell.
+    facts = spark.read.schema(new_facts.schema.add("batch_id", "integer")).parquet(f"{state_dir}/facts")
+    returned = spark.read.schema("order_id bigint, batch_id int").parquet(f"{state_dir}/returns")
+    just_returned = returned.where(F.col("batch_id") == batch_id)
+    touched = facts.where(F.col("batch_id") == batch_id).select(*rollup.keys).union(
+        facts.join(just_returned, "order_id", "left_semi").select(*rollup.keys)).distinct()
+    net = _matching(facts, touched, "left_semi").join(returned, "order_id", "left_anti")
+    result = rollup.finalize(net).select(*rollup.names)
+
+    last = _last_applied(spark, state_dir)
+    if rollup.by_partition:
+        # A partition left without net lines gets a row that counts none; readers pass over it.
+        emptied = _matching(touched, result.select(*rollup.keys), "left_anti").withColumn("n_lines", F.lit(0).cast("long"))
+        overwrite_partitions(result.unionByName(emptied, allowMissingColumns=True), f"{state_dir}/table", list(rollup.keys))
+    else:
+        kept = _matching(read_rollup(spark, rollup, state_dir), touched, "left_anti")
+        write_table(kept.unionByName(result), f"{state_dir}/table/batch_id={batch_id}")
+    _note_applied(spark, state_dir, batch_id, last[0] + 1 if last else 1)
 
 
 def read_rollup(spark: SparkSession, rollup: Rollup, state_dir: str) -> DataFrame:
-    """The current result table (partition helper columns dropped)."""
-    table = _read_live(spark, state_dir, _published(spark, state_dir)[1])
-    cols = [c.strip().split(" ")[0] for c in rollup.columns.split(",")]
+    """The current result table."""
+    if rollup.by_partition:
+        table = try_read(spark, f"{state_dir}/table")
+    else:
+        last = _last_applied(spark, state_dir)
+        table = last and spark.read.schema(rollup.columns).parquet(f"{state_dir}/table/batch_id={last[1]}")
     if table is None:
         return spark.createDataFrame([], rollup.columns)
-    keep = [c for c in table.columns if c not in rollup.helper_cols]
-    return table.select(*[c for c in keep if c in cols or c in rollup.partition_cols])
+    return table.where("n_lines > 0").select(*rollup.names)
 
 
 def apply_batches(spark: SparkSession, rollup: Rollup, state_dir: str,
                   batches: list[tuple[int, DataFrame, DataFrame]]) -> DataFrame:
-    """Apply ``(batch_id, lines, returns)`` batches in order, skipping batches
-    already committed (a restart resumes after the last applied batch)."""
+    """Apply ``(batch_id, lines, returns)`` batches in order, skipping those
+    already applied (a restart resumes after the last one)."""
     for batch_id, lines, returns in batches:
-        if is_committed(spark, state_dir, batch_id):
-            continue
         apply_batch(spark, rollup, state_dir, lines, returns, batch_id)
     return read_rollup(spark, rollup, state_dir)
 
@@ -304,15 +204,13 @@ def apply_batches(spark: SparkSession, rollup: Rollup, state_dir: str,
 def rfm_incremental_refresh(spark: SparkSession, state_dir: str,
                             batches: list[tuple[int, DataFrame, DataFrame]]) -> DataFrame:
     """Keep the per-customer metrics table (last_order_ts, frequency,
-    monetary, n_lines) current, merging only the customers a batch touches
-    (by customer hash bucket); customers left without net lines disappear."""
-    return apply_batches(spark, CUSTOMER_METRICS, state_dir, batches).select(
-        "customer_id", "last_order_ts", "frequency", "monetary", "n_lines")
+    monetary, n_lines) current, recomputing only the customers a batch
+    touches; customers left without net lines disappear."""
+    return apply_batches(spark, CUSTOMER_METRICS, state_dir, batches)
 
 
 def monthly_sales_backfill(spark: SparkSession, state_dir: str,
                            batches: list[tuple[int, DataFrame, DataFrame]]) -> DataFrame:
     """Keep a (year, month)-partitioned sales table current, rewriting only
     the months a batch touches (late lines, or returns of old orders)."""
-    return apply_batches(spark, MONTHLY_SALES, state_dir, batches).select(
-        F.col("year").cast("int"), F.col("month").cast("int"), "n_orders", "n_lines", "sales", "profit")
+    return apply_batches(spark, MONTHLY_SALES, state_dir, batches)

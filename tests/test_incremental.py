@@ -186,16 +186,16 @@ def test_stream_ingest_keeps_each_row_once(spark, tmp_path, landing):
     assert set(ids) | {r.row_id for r in bad.collect()} == {ln[0] for b in LINES for ln in b}
 
 
-@pytest.mark.parametrize("refresh, step, before", [
-    (incremental.rfm_incremental_refresh, "overwrite_partitions", True),
-    (incremental.rfm_incremental_refresh, "overwrite_partitions", False),
-    (incremental.rfm_incremental_refresh, "_publish", False),
-    (incremental.monthly_sales_backfill, "_publish", True),
+@pytest.mark.parametrize("before", [True, False])
+@pytest.mark.parametrize("refresh, step", [
+    (incremental.rfm_incremental_refresh, "write_table"),
+    (incremental.rfm_incremental_refresh, "_note_applied"),
+    (incremental.monthly_sales_backfill, "overwrite_partitions"),
+    (incremental.monthly_sales_backfill, "_note_applied"),
 ])
 def test_a_stop_at_any_step_loses_nothing(spark, tmp_path, monkeypatch, refresh, step, before):
-    """Stops before or after new rows are written, and before or after they
-    are published: readers see a whole table, old or new, and a restart
-    gives the table of an uninterrupted run."""
+    """Stops before or after a step: readers see a whole table, old or new,
+    and a restart gives the table of an uninterrupted run."""
     def table(df):
         return sorted(map(str, df.collect()))
 
@@ -214,22 +214,30 @@ def test_a_stop_at_any_step_loses_nothing(spark, tmp_path, monkeypatch, refresh,
     with pytest.raises(RuntimeError):
         refresh(spark, state, batches)
     monkeypatch.setattr(incremental, step, real)
-    published = step == "_publish" and not before
-    assert table(refresh(spark, state, [])) == (whole if published else old)
+    seen = table(refresh(spark, state, []))
+    if step == "write_table":  # the first write is to the log
+        assert seen == old
+    elif refresh is incremental.monthly_sales_backfill:  # partitions are replaced before the batch is noted
+        assert seen == (old if before and step == "overwrite_partitions" else whole)
+    else:
+        assert seen == (old if before else whole)
     assert table(refresh(spark, state, batches)) == whole
 
 
-def test_a_batch_leaves_other_customers_files_alone(spark, tmp_path):
+def test_a_batch_leaves_other_months_alone(spark, tmp_path):
     state = tmp_path / "state"
     batches = _batches(spark)
-    incremental.rfm_incremental_refresh(spark, str(state), batches[:2])
-    files = {f: f.stat().st_mtime_ns for f in (state / "table").rglob("*.parquet")}
-    one_customer = batches[2][1]
-    incremental.rfm_incremental_refresh(spark, str(state), [(2, one_customer, batches[0][2])])
-    new = [f for f in (state / "table").rglob("*.parquet") if f not in files]
-    assert len(new) == 1
-    assert all(f.stat().st_mtime_ns == at for f, at in files.items() if f.exists())
-    assert sum(not f.exists() for f in files) <= 1
+    incremental.monthly_sales_backfill(spark, str(state), batches[:1])
+    january = {f: f.stat().st_mtime_ns for f in (state / "table" / "year=2019" / "month=1").glob("*.parquet")}
+    march = (2, batches[2][1], batches[0][2])
+    incremental.monthly_sales_backfill(spark, str(state), [march])
+    assert january and all(f.stat().st_mtime_ns == at for f, at in january.items())
+    assert list((state / "table" / "year=2020" / "month=3").glob("*.parquet"))
+
+
+def test_batches_may_be_numbered_in_any_order(spark, tmp_path):
+    batches = [(9 - i, lines, returns) for i, lines, returns in _batches(spark)]
+    assert _customers(incremental.rfm_incremental_refresh(spark, str(tmp_path / "state"), batches)) == _expected_customers()
 
 
 def test_first_batch_may_hold_only_returns(spark, tmp_path):
