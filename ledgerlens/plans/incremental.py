@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlens.operators import bursts
 from ledgerlens.plans.tables import overwrite_partitions, try_read, write_table
 
 
@@ -41,7 +42,7 @@ class Rollup:
 
     ``facts`` reduces a batch of lines to per-order rows that carry the
     table's ``keys``; ``finalize`` turns net facts (returned orders removed)
-    into result rows, one per key; ``columns`` is the result schema as a DDL
+    into result rows per key; ``columns`` is the result schema as a DDL
     string. With ``by_partition`` the table is partitioned by its keys.
     """
 
@@ -122,6 +123,17 @@ MONTHLY_SALES = Rollup(
 )
 
 
+# Returned orders are purchases too: batches of this table hold no returns.
+PURCHASE_BURSTS = Rollup(
+    name="purchase_bursts",
+    keys=("customer_id",),
+    facts=bursts.purchase_facts,
+    finalize=bursts.purchase_bursts,
+    columns="customer_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, "
+            "n_orders bigint, n_lines bigint, sales decimal(38,4)",
+)
+
+
 def _last_applied(spark: SparkSession, state_dir: str) -> tuple[int, int] | None:
     """Number and id of the batch applied last; None before the first."""
     applied = try_read(spark, f"{state_dir}/applied")

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerlens.operators.bursts import is_too_late
 from ledgerlens.plans import incremental
 from ledgerlens.plans.incremental import Rollup
+from ledgerlens.plans.tables import write_table
 from ledgerlens.session import use_disk_backed_state
 from ledgerlens.sources.ingest import ORDER_LINE_RULES, split_valid
 from ledgerlens.sources.schemas import ORDER_LINES_SCHEMA, ORDER_RETURNS_SCHEMA
@@ -95,6 +97,32 @@ def region_sales_stream(spark: SparkSession, lines_dir: str, returns_dir: str, s
                                state_dir, checkpoint_dir, **kw)
 
 
+def purchase_bursts_stream(spark: SparkSession, lines_dir: str, state_dir: str, checkpoint_dir: str,
+                           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep customers' buying spells current in ``state_dir``, and set lines
+    that come too late aside in its folder ``too_late``.
+
+    A line between two spells joins them whenever it comes, so a batch works
+    out the spells of its customers anew. Both tables are written per batch
+    id: a batch that is run again after a stop replaces its own rows.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("_late", is_too_late()).persist()
+        write_table(batch.where("_late").drop("_late"), f"{state_dir}/too_late/batch_id={batch_id}")
+        no_returns = batch.select("order_id").limit(0)
+        incremental.apply_batch(batch.sparkSession, incremental.PURCHASE_BURSTS, state_dir,
+                                batch.where("not _late").drop("_late"), no_returns, batch_id)
+        batch.unpersist()
+
+    writer = (
+        _landed(spark, ORDER_LINES_SCHEMA, lines_dir, files_per_batch)
+        .writeStream.foreachBatch(apply)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def order_lines_stream_ingest(spark: SparkSession, lines_dir: str, clean_dir: str, quarantine_dir: str,
                               checkpoint_dir: str, files_per_batch: int | None = None,
                               available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:

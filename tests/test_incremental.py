@@ -246,3 +246,25 @@ def test_first_batch_may_hold_only_returns(spark, tmp_path):
     early = [(0, nothing, batches[0][2].limit(0).union(batches[-1][2]))] + [(i + 1, lines, returns) for i, lines, returns in batches]
     got = incremental.rfm_incremental_refresh(spark, str(tmp_path / "state"), early)
     assert _customers(got) == _expected_customers()
+
+
+def test_bursts_join_when_a_line_comes_between(spark, tmp_path):
+    """One file per batch; the second joins two spells, and holds a line that comes too late."""
+    def line(row_id, order_id, ts, loaded):
+        return _line(row_id, order_id, ts, 1, "East", "1.0000", 1, None, loaded)
+
+    files = [
+        [line(1, 1, "2019-01-01 00:00:00", "2019-01-01 00:00:00"), line(2, 2, "2019-01-10 00:00:00", "2019-01-10 00:00:00"),
+         line(3, 3, "2019-01-17 00:00:01", "2019-01-18 00:00:00")],
+        [line(4, 1, "2019-01-08 00:00:00", "2019-02-07 00:00:00"), line(5, 4, "2019-01-13 00:00:00", "2019-02-12 00:00:01")],
+    ]
+    lines_dir, state, checkpoint = (str(tmp_path / name) for name in ("lines", "state", "checkpoint"))
+    seen = []
+    for rows in files:
+        spark.createDataFrame(rows, ORDER_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(lines_dir)
+        for _ in range(2):  # the second run finds nothing new
+            streams.purchase_bursts_stream(spark, lines_dir, state, checkpoint).awaitTermination()
+        table = streams.read_stream_table(spark, incremental.PURCHASE_BURSTS, state)
+        seen.append(sorted((r.burst_start.day, r.burst_end.day, r.n_orders, r.n_lines) for r in table.collect()))
+    assert seen == [[(1, 1, 1, 1), (10, 10, 1, 1), (17, 17, 1, 1)], [(1, 10, 2, 3), (17, 17, 1, 1)]]
+    assert [r.row_id for r in spark.read.parquet(f"{state}/too_late").collect()] == [5]
