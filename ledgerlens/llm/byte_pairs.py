@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,11 @@ _BORDER = regex.compile(r"\S(?=\s)")
 _LEAF = 32
 _SLICE = 1 << 18
 
+#: Rows that are decoded before their bytes are sent on.
+_ROWS = 256
+
 #: Matches whose ids a Python worker remembers.
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
 
 
 class BytePairs:
@@ -60,13 +65,24 @@ class BytePairs:
 
     def _prepare(self) -> None:
         self._split = regex.compile(self._pattern).findall
-        self._bytes = {i: token for token, i in self._ranks.items()}
+        self._known: dict[str, bytes] = {}
+
+    @cached_property
+    def _bytes(self) -> dict[int, bytes]:
+        return {i: token for token, i in self._ranks.items()}
+
+    @cached_property
+    def _singles(self) -> np.ndarray:
+        return np.array([self._ranks[bytes([k])] for k in range(256)], np.int64)
+
+    @cached_property
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every two ids that make a token together, as one sorted number, and that token's id."""
         rank = self._ranks.get
         splits = ((rank(token[:k]), rank(token[k:]), i) for token, i in self._ranks.items() for k in range(1, len(token)))
-        pairs = np.array([(a << 32 | b, i) for a, b, i in splits if a is not None and b is not None], np.int64).reshape(-1, 2)
-        self._pairs, self._merged = pairs[np.argsort(pairs[:, 0])].T.copy() if len(pairs) else np.array([[-2], [0]])
-        self._singles = np.array([rank(bytes([k])) for k in range(256)], np.int64)
-        self._known: dict[str, bytes] = {}
+        flat = (x for a, b, i in splits if a is not None and b is not None for x in (a << 32 | b, i))
+        pairs = np.fromiter(chain((-2, 0), flat), np.int64).reshape(-1, 2)
+        return tuple(pairs[np.argsort(pairs[:, 0])].T.copy())
 
     def merge(self, data: bytes) -> list[int]:
         """Ids of a short stretch: the lowest ranking pair is merged until none is left."""
@@ -117,11 +133,12 @@ class BytePairs:
         inner = np.ones(len(ids), bool)  # whether the next part belongs to the same stretch
         inner[ends - 1] = False
         none = len(self._ranks)
+        together, merged = self._pairs
         done, place = [], np.arange(len(ids))
         while len(ids):
             pairs = np.where(inner, ids << 32 | np.append(ids[1:], 0), -1)
-            at = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
-            rank = np.where(self._pairs[at] == pairs, self._merged[at], none)
+            at = np.minimum(np.searchsorted(together, pairs), len(together) - 1)
+            rank = np.where(together[at] == pairs, merged[at], none)
             starts = np.flatnonzero(np.append(True, ~inner[:-1]))
             lowest = np.minimum.reduceat(rank, starts)
             sizes = np.diff(np.append(starts, len(ids)))
@@ -185,10 +202,6 @@ def load_ranks(path: str) -> BytePairs:
         return BytePairs({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
-def _by_parts(column: pa.Array, name: str) -> Iterator[pa.Array]:
-    return (part.column(0) for part in chunks(pa.RecordBatch.from_arrays([column], [name]), name, _SLICE * 4))
-
-
 def encode(spark: SparkSession, text: Column, vocabulary: BytePairs) -> Column:
     """Column ``array<int>`` with the token ids of a text column.
 
@@ -199,10 +212,12 @@ def encode(spark: SparkSession, text: Column, vocabulary: BytePairs) -> Column:
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
-    def ids_of(texts: pa.Array) -> pa.Array:
-        ids = [x for part in _by_parts(texts, "text") for x in shared.value.encode([t or "" for t in part.to_pylist()])]
-        ends = np.concatenate(([0], np.cumsum([len(x) for x in ids], dtype=np.int64)))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in chunks(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 4 * _SLICE):
+                ids = shared.value.encode([t or "" for t in part.column(0).to_pylist()])
+                ends = np.concatenate(([0], np.cumsum([len(x) for x in ids])))
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
 
     # Marked so that what is made of the ids does not encode the text once more.
     return ids_of.asNondeterministic()(text)
@@ -216,7 +231,10 @@ def decode(spark: SparkSession, ids: Column, vocabulary: BytePairs) -> Column:
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("binary")
-    def bytes_of(ids: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else []) for x in ids], pa.binary())
+    def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            for start in range(0, len(lists), _ROWS):
+                part = lists.slice(start, _ROWS)
+                yield pa.array([shared.value.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in part], pa.binary())
 
     return bytes_of(ids)
