@@ -77,8 +77,36 @@ def compare(spark_cols, spark_rows, duck_cols, duck_rows, ordered: bool = False)
     return problems
 
 
+# Columns that sorted reports are in order of; True for descending.
+SORTED = {
+    "segment_share": {"segment": False}, "region_summary": {"region": False}, "monthly_orders_yoy": {"month": False},
+    "monthly_lines_by_year": {"month": False}, "top_subcategories": {"n_lines": True}, "bottom_subcategories": {"n_lines": False},
+    "monthly_average_sales": {"avg_sales": True}, "area_workload": {"orders_per_branch": True, "customers_per_branch": True},
+    "discount_bands": {"unit_profit": True}, "discount_bands_focus": {"unit_profit": True}, "quantity_stats": {"avg_quantity": True},
+    "discount_level_summary": {"discount": True}, "subcategory_buyer_profile": {"buyer_ratio": True, "avg_sales": True},
+    "cohort_retention": {"cohort_month": False}, "first_purchase_hour_weekday": {"hour": False},
+    "frequency_rank_groups": {"f_group": False}, "recency_contribution": {"r_score": False}, "grade_distribution": {"grade": False},
+}
+
+
+def out_of_order(df, rows: list, keys: dict[str, bool]) -> list[str]:
+    """Neighbouring rows that are not in the order of ``keys``; nulls may be anywhere."""
+    problems = []
+    for a, b in zip(rows, rows[1:]):
+        for column, descending in keys.items():
+            x, y = (r[df.columns.index(column)] for r in (a, b))
+            if x is None or y is None or (x > y if descending else x < y):
+                break
+            if x != y:
+                problems.append(f"not sorted by {column}: {a} before {b}")
+                break
+    return problems
+
+
 def check(spark, data_dir: str, name: str, ordered: bool = False) -> list[str]:
     df = getattr(reports, name)(spark, data_dir)
     rows = [tuple(r) for r in df.collect()]
+    if name in SORTED and (problems := out_of_order(df, rows, SORTED[name])):
+        return problems
     cols, drows = duckdb_rows(data_dir, ORACLES[name])
     return compare(df.columns, rows, cols, drows, ordered)
