@@ -10,12 +10,21 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 from base64 import b32encode
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import takewhile
+from uuid import uuid4
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.types import StructType
+
+from ledgerlens.llm.tables import broadcast_if_small, stored
 
 _END = "\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -41,10 +50,17 @@ def mark_revisits(captures: DataFrame) -> DataFrame:
     null if that is the row's own. Rows that share an id and payload are the
     same capture and all stored; so are rows with a null id if no row with an
     id has their payload.
+
+    Bodies stay where they are while there are few revisits. A longer list of
+    revisits is joined by id and digest, so copies of one page spread evenly.
     """
     bodies = captures.withColumn("digest", payload_digest(F.encode(F.coalesce("body", F.lit("")), "UTF-8")))
-    originals = bodies.groupBy("digest").agg(F.max("id").alias("original"))
-    return bodies.join(originals, "digest").withColumn("original", F.when(F.col("id").eqNullSafe(F.col("original")), None).otherwise(F.col("original")))
+    heads = stored(bodies.select("id", "digest"), "capture-digests")
+    repeated = heads.groupBy("digest").agg(F.max("id").alias("original"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    revisits = heads.join(repeated, "digest").where(~F.col("id").eqNullSafe(F.col("original"))).distinct()
+    revisits = stored(revisits.select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), "original"), "revisits")
+    same = (F.col("digest") == F.col("_digest")) & F.col("id").eqNullSafe(F.col("_id"))
+    return bodies.join(broadcast_if_small(revisits), same, "left").drop("_id", "_digest")
 
 
 def _urn(id_column: str) -> Column:
@@ -56,13 +72,76 @@ def _headers(*pairs: tuple[str, Column]) -> Column:
     return F.concat(*[F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit(_END)), F.lit("")) for name, value in pairs])
 
 
-def write_archives(captures: DataFrame, path: str, date: str, records_per_file: int = 10_000) -> None:
-    """Write the result of :func:`mark_revisits` as compressed WARC files.
+@dataclass
+class _Staged(WriterCommitMessage):
+    """Names of the files that one task has finished."""
+
+    names: list[str]
+
 
-    A record ends with two line ends, which is what Spark's text writer puts
-    between rows, so the files need no writer of their own and can lie in any
-    store that Spark writes to. ``date`` is the capture time, such as
-    ``2024-01-31T00:00:00Z``.
+class _ArchiveWriter(DataSourceArrowWriter):
+    """Writes records to a folder beside the archives, and moves the finished files in at the end.
+
+    So a task that is run again, or a job that fails, leaves no record twice.
+    """
+
+    def __init__(self, path: str, file_bytes: int):
+        self._path, self._file_bytes = path, file_bytes
+        self._staging = f"_staging-{uuid4().hex}"
+
+    def _folder(self) -> tuple[fs.FileSystem, str]:
+        return fs.FileSystem.from_uri(self._path)
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Staged:
+        store, folder = self._folder()
+        store.create_dir(f"{folder}/{self._staging}")
+        names, out = [], None
+        for batch in iterator:
+            for record in batch.column(0):
+                if out is None:
+                    names.append(f"{uuid4().hex}.warc.gz")
+                    out = store.open_output_stream(f"{folder}/{self._staging}/{names[-1]}", compression=None)
+                out.write(gzip.compress(record.as_py().encode(), 6, mtime=0))
+                if out.tell() >= self._file_bytes:
+                    out.close()
+                    out = None
+        if out is not None:
+            out.close()
+        return _Staged(names)
+
+    def commit(self, messages: list[_Staged | None]) -> None:
+        store, folder = self._folder()
+        store.create_dir(folder)
+        for name in (name for message in messages if message for name in message.names):
+            store.move(f"{folder}/{self._staging}/{name}", f"{folder}/{name}")
+        self._remove_staging(store, folder)
+
+    def abort(self, messages: list[_Staged | None]) -> None:
+        self._remove_staging(*self._folder())
+
+    def _remove_staging(self, store: fs.FileSystem, folder: str) -> None:
+        if store.get_file_info(f"{folder}/{self._staging}").type != fs.FileType.NotFound:
+            store.delete_dir(f"{folder}/{self._staging}")
+
+
+class ArchiveFormat(DataSource):
+    """Write format ``warc``: each row's text becomes a gzip member of its own."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "warc"
+
+    def writer(self, schema: StructType, overwrite: bool) -> _ArchiveWriter:
+        return _ArchiveWriter(self.options["path"], int(self.options["fileBytes"]))
+
+
+def write_archives(captures: DataFrame, path: str, date: str, file_bytes: int = 64 << 20) -> None:
+    """Write the result of :func:`mark_revisits` as ``.warc.gz`` files.
+
+    Each record is compressed on its own, so that a reader can start at any
+    record's offset. A new file begins after ``file_bytes``. ``path`` may lie
+    in any store that pyarrow reaches (local or mounted folders, HDFS, S3,
+    GCS). ``date`` is the capture time, such as ``2024-01-31T00:00:00Z``.
     """
     body = F.coalesce("body", F.lit(""))
     revisit = F.col("original").isNotNull()
@@ -83,11 +162,10 @@ def write_archives(captures: DataFrame, path: str, date: str, records_per_file:
         ("Content-Type", F.lit("application/http; msgtype=response")),
         ("Content-Length", F.octet_length("_block").cast("string")),
     )
-    records = captures.withColumn("_block", block).select(F.concat(F.lit(f"WARC/1.1{_END}"), head, F.lit(_END), F.col("_block")))
-    (
-        records.write.option("lineSep", 2 * _END).option("compression", "gzip")
-        .option("maxRecordsPerFile", records_per_file).text(path)
-    )
+    records = captures.withColumn("_block", block).select(
+        F.concat(F.lit(f"WARC/1.1{_END}"), head, F.lit(_END), F.col("_block"), F.lit(2 * _END)).alias("record"))
+    captures.sparkSession.dataSource.register(ArchiveFormat)
+    records.write.format("warc").mode("append").option("fileBytes", file_bytes).save(path)
 
 
 def _fields(lines: bytes) -> dict[str, str]:
@@ -102,13 +180,11 @@ def parse_records(data: bytes) -> Iterator[dict]:
     may hold anything. ``payload_bytes`` and ``payload_digest`` are measured
     on the payload; for a revisit they are what its headers say.
     """
-    data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
-    at = 0
-    while (split := data.find(b"\r\n\r\n", at)) >= 0:
-        head = _fields(data[at:split])
-        at = split + 4 + int(head["content-length"])
-        block = data[split + 4 : at]
-        at += 4
+    stream = gzip.open(io.BytesIO(data)) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
+    while lines := b"".join(takewhile(bytes.strip, stream)):
+        head = _fields(lines)
+        block = stream.read(int(head["content-length"]))
+        stream.read(4)
         http, _, payload = block.partition(b"\r\n\r\n")
         record = {
             "record_id": head.get("warc-record-id"), "record_type": head.get("warc-type"), "target_uri": head.get("warc-target-uri"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -204,6 +205,28 @@ def test_archives_round_trip(spark, tmp_path):
     assert found["<urn:capture:3>"] == ("response", None, 0) and found["<urn:capture:4>"][2] == 2
 
 
+def test_archives_compress_each_record_on_its_own(spark, tmp_path):
+    pages = [(i % 40, f"http://x/{i}", f"page {i % 30}") for i in range(50)]  # ids and bodies repeat
+    captures = spark.createDataFrame(pages, "id long, uri string, body string").repartition(3)
+    archives.write_archives(archives.mark_revisits(captures), str(tmp_path / "warc"), "2024-01-01T00:00:00Z", file_bytes=2000)
+    files = [p for p in (tmp_path / "warc").iterdir() if not p.name.startswith(".")]
+    assert len(files) > 3 and all(p.name.endswith(".warc.gz") for p in files)
+    alone = []
+    for rest in (p.read_bytes() for p in files):
+        while rest:
+            member = zlib.decompressobj(31)
+            alone.append(list(archives.parse_records(member.decompress(rest))))
+            rest = member.unused_data
+    assert len(alone) == 50 and all(len(records) == 1 for records in alone)
+    assert sorted(r[0]["target_uri"] for r in alone) == sorted(uri for _, uri, _ in pages)
+
+
+def test_archives_of_no_captures(spark, tmp_path):
+    none = spark.createDataFrame([], "id long, uri string, body string")
+    archives.write_archives(archives.mark_revisits(none), str(tmp_path / "warc"), "2024-01-01T00:00:00Z")
+    assert archives.read_archives(spark, str(tmp_path / "warc")).count() == 0
+
+
 def test_language_on_held_out_rows(spark, docs, empty):
     rng = random.Random(5)
     kinds = {"x": "abcdefg", "y": "fghijkl"}
