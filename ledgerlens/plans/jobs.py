@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import customers, history, products, rfm, sales, stats
+from ledgerlens.operators import customers, feed_checks, history, products, rfm, sales, stats
 from ledgerlens.operators.net import exclude_returns
 from ledgerlens.plans.reports import scores_as_of
 from ledgerlens.plans.tables import default_job_dir, read_table, try_read, write_table
@@ -69,6 +69,19 @@ def managers_ingest(spark: SparkSession, data_dir: str, job_dir: str | None = No
     return _publish(spark, clean, f"{out}/managers")
 
 
+def feed_quality_report(spark: SparkSession, data_dir: str, job_dir: str | None = None,
+        reuse: bool = False) -> DataFrame:
+    """Check a delivery for gaps, repeats and contradictions. Writes the rows
+    behind each finding, with the check's name; returns the rows found per check."""
+    out = _dir(spark, data_dir, job_dir, "feed_quality_report")
+    lines, returns = read_order_lines(spark, data_dir), read_order_returns(spark, data_dir)
+    in_lines = _publish(spark, feed_checks.line_findings(lines, read_managers(spark, data_dir)), f"{out}/order_line_findings")
+    in_returns = _publish(spark, feed_checks.return_findings(returns, lines), f"{out}/order_return_findings")
+    counts = feed_checks.finding_counts(in_lines, lines, "order_lines").unionByName(
+        feed_checks.finding_counts(in_returns, returns, "order_returns"))
+    return _publish(spark, counts, f"{out}/feed_quality")
+
+
 def _returned_ids(spark: SparkSession, data_dir: str, out: str, reuse: bool) -> DataFrame:
     """Returned order ids: the returned-order table an earlier job of the same
     run wrote (``reuse``), the raw returns log otherwise."""

@@ -599,3 +599,26 @@ SELECT CAST(1 AS INTEGER) AS step, 'signup' AS event_type, CAST(count(DISTINCT u
 UNION ALL SELECT 2, 'view', count(DISTINCT user_id) FROM s2
 UNION ALL SELECT 3, 'click', count(DISTINCT user_id) FROM s3
 UNION ALL SELECT 4, 'purchase', count(DISTINCT user_id) FROM s4"""
+
+FEED_QUALITY_REPORT_SQL = """WITH areas AS (SELECT DISTINCT area FROM managers WHERE area IS NOT NULL),
+strange AS (
+  SELECT lower(rtrim(region)) IN (SELECT lower(rtrim(area)) FROM areas) AS variant
+  FROM order_lines WHERE region IS NOT NULL AND region NOT IN (SELECT area FROM areas)),
+found AS (
+  SELECT 'order_lines' AS table_name, 'null_segment' AS check_name, count(*) FILTER (WHERE segment IS NULL) AS n FROM order_lines
+  UNION ALL SELECT 'order_lines', 'null_region', count(*) FILTER (WHERE region IS NULL) FROM order_lines
+  UNION ALL SELECT 'order_lines', 'null_discount', count(*) FILTER (WHERE discount IS NULL) FROM order_lines
+  UNION ALL SELECT 'order_lines', 'null_profit', count(*) FILTER (WHERE profit IS NULL) FROM order_lines
+  UNION ALL SELECT 'order_lines', 'null_delivery_mode', count(*) FILTER (WHERE delivery_mode IS NULL) FROM order_lines
+  UNION ALL SELECT 'order_lines', 'repeated_line', count(*) - count(DISTINCT row_id) FROM order_lines
+  UNION ALL SELECT 'order_lines', 'region_variant', count(*) FILTER (WHERE variant) FROM strange
+  UNION ALL SELECT 'order_lines', 'unknown_region', count(*) FILTER (WHERE NOT variant) FROM strange
+  UNION ALL SELECT 'order_lines', 'unsteady_customer', count(*) FROM order_lines WHERE customer_id IN (
+    SELECT customer_id FROM order_lines GROUP BY 1 HAVING count(DISTINCT segment) > 1)
+  UNION ALL SELECT 'order_lines', 'unsteady_product', count(*) FROM order_lines WHERE product_id IN (
+    SELECT product_id FROM order_lines GROUP BY 1 HAVING count(DISTINCT (category, sub_category, product_name)) > 1)
+  UNION ALL SELECT 'order_returns', 'repeated_return', count(*) - count(DISTINCT order_id) FROM order_returns
+  UNION ALL SELECT 'order_returns', 'unmatched_return', count(*) FROM order_returns WHERE order_id NOT IN (SELECT order_id FROM order_lines))
+SELECT table_name, check_name, CAST(n AS BIGINT) AS n_rows,
+  CASE table_name WHEN 'order_lines' THEN (SELECT count(*) FROM order_lines) ELSE (SELECT count(*) FROM order_returns) END AS n_checked
+FROM found"""

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import approx, clusters, customer_value, customers, delays, forecast, funnel, history, products, rfm, sales, stats
+from ledgerlens.operators import approx, clusters, customer_value, customers, delays, forecast, funnel, history, products, recommendations, rfm, sales, sales_forecast as monthly_forecast, stats
 from ledgerlens.operators.net import exclude_returns
 from ledgerlens.session import apply_runtime_defaults, materialize
 from ledgerlens.sources import read_events, read_managers, read_order_lines, read_order_returns
@@ -430,6 +430,20 @@ def customer_value_forecast(spark: SparkSession, data_dir: str, as_of: dt.date =
     return customer_value.with_actual_sales(customer_value.expected_sales(known, as_of), lines, returns, as_of)
 
 
+def sales_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2019, 12, 31)) -> DataFrame:
+    """Expected sales per sub-category in each of the next twelve months, and what was sold."""
+    lines, returns = load_lines(spark, data_dir), read_order_returns(spark, data_dir)
+    known = materialize(spark, monthly_forecast.monthly_history(lines, returns, as_of))
+    return monthly_forecast.with_actual_sales(monthly_forecast.expected_sales(known, as_of), lines, returns, as_of)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2020, 9, 30)) -> DataFrame:
+    """Five products new to each customer, and whether they bought them in the next three months."""
+    lines, returns = load_lines(spark, data_dir), read_order_returns(spark, data_dir)
+    places = materialize(spark, recommendations.product_places(lines, as_of))
+    return recommendations.with_purchases(recommendations.recommend(lines, returns, places, as_of), lines, returns, as_of)
+
+
 # Approximate reports
 
 
