@@ -232,7 +232,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     and ``payload_bytes``. A revisit whose original is missing keeps what its
     own headers say.
     """
-    facts = records.select("record_id", "record_type", "refers_to", "payload_digest", "payload_bytes")
+    facts = stored(records.select("record_id", "record_type", "refers_to", "payload_digest", "payload_bytes"), "record-facts")
     originals = facts.where("record_type = 'response' and record_id is not null").groupBy(F.col("record_id").alias("refers_to"), F.col("payload_digest")).agg(F.max("payload_bytes").alias("_bytes"))
     return (
         facts.join(originals, ["refers_to", "payload_digest"], "left")
