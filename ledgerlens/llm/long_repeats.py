@@ -174,7 +174,8 @@ def repeated_spans(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     """
     spark = texts.sparkSession
     regions = materialize(spark, _regions(texts, length, anchor))
-    again = regions.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    # Written first: a join splits a very common anchor over tasks only if neither side is aggregated in between.
+    again = materialize(spark, regions.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
     regions = materialize(spark, regions.join(again, "core"))
     kinds = regions.groupBy("core", "region").agg(F.count("*").alias("n"), F.min(F.struct(*_NAME, "low", "high")).alias("one"))
     kinds = materialize(spark, kinds)
