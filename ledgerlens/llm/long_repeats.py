@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.buffers import byte_view, chunks, mix, span_hashes
 from ledgerlens.llm.repeat_search import repeated_starts
+from ledgerlens.llm.tables import stored
 from ledgerlens.session import materialize
 
 #: Regions of one anchor that are searched in one task.
@@ -173,9 +174,9 @@ def repeated_spans(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     only for equal texts.
     """
     spark = texts.sparkSession
-    regions = materialize(spark, _regions(texts, length, anchor))
+    regions = stored(_regions(texts, length, anchor), "regions")
     # Written first: a join splits a very common anchor over tasks only if neither side is aggregated in between.
-    again = materialize(spark, regions.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
+    again = stored(regions.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-anchors")
     regions = materialize(spark, regions.join(again, "core"))
     kinds = regions.groupBy("core", "region").agg(F.count("*").alias("n"), F.min(F.struct(*_NAME, "low", "high")).alias("one"))
     kinds = materialize(spark, kinds)
