@@ -7,7 +7,6 @@ that all lie on a sphere, and a query gets a 0 there.
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -84,22 +83,23 @@ class VectorTree:
                     todo.append((child, part))
         return leaf
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves for ``query``, most promising first.
+    def distances(self, queries: np.ndarray) -> np.ndarray:
+        """When the search for each query (row) comes to each leaf (column).
 
-        A priority queue holds all branches seen but not taken; the one whose
-        centre is nearest is followed next, wherever in the tree it hangs.
+        A best-bin-first search follows the nearest branch seen but not taken,
+        wherever in the tree it hangs. So it reaches leaves in the order of the
+        farthest centre on the way to them, which is what is returned.
         """
-        direction = np.append(query * (self.largest_norm / np.sqrt(query @ query)), 0)
-        found: list[int] = []
-        queue = [(0.0, 0)]
-        while queue and len(found) < most:
-            _, node = heapq.heappop(queue)
-            if node < 0:
-                found.append(-1 - node)
-                continue
-            centres = self.centres[node]
-            far = np.einsum("ij,ij->i", centres, centres) - 2 * (centres @ direction)
-            for distance, child in zip(far.tolist(), self.children[node]):
-                heapq.heappush(queue, (distance, child))
+        directions = queries * (self.largest_norm / np.sqrt(np.einsum("ij,ij->i", queries, queries)))[:, None]
+        points = np.concatenate(self.centres)
+        far = np.einsum("ij,ij->i", points, points) - 2 * (directions @ points[:, :-1].T)
+        found = np.empty((len(queries), self.n_leaves))
+        first = np.cumsum([0, *map(len, self.centres)])
+        for node, children in enumerate(self.children):  # a node comes before its children
+            for place, child in enumerate(children, first[node]):
+                if child < 0:
+                    found[:, -1 - child] = far[:, place]
+                else:
+                    below = slice(first[child], first[child + 1])
+                    far[:, below] = np.maximum(far[:, below], far[:, place, None])
         return found

@@ -193,6 +193,15 @@ def test_nearest_vectors_reach_the_recall(spark):
     assert nearest_vectors.nearest_vectors(table.where("id >= 1000"), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_merge_few_lists_however_many_leaves_are_visited(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(600, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    merge, lists = nearest_vectors._merge, []
+    monkeypatch.setattr(nearest_vectors, "_merge", lambda found, k: (lists.append(found.count()), merge(found, k))[1])
+    assert nearest_vectors.nearest_vectors(table, F.col("id") % 10 == 0, k=5, leaf_rows=5).count() == 300
+    assert max(lists) <= 60 * (spark.sparkContext.defaultParallelism + 1)
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://x/1", "same\r\n\r\nWARC/1.1"), (2, "http://x/2", "same\r\n\r\nWARC/1.1"), (3, "http://x/ 3", None), (4, None, "é")]
     marked = archives.mark_revisits(spark.createDataFrame(pages, "id long, uri string, body string"))
