@@ -9,6 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import materialize
+
+#: Keys of a lookup that every task may hold.
+_FEW = 100_000
+
 _NULLABLE = ("segment", "region", "discount", "profit", "delivery_mode")
 
 #: Every check, by the table whose rows it looks at.
@@ -30,8 +35,19 @@ def _beyond_first(rows: DataFrame, key: str) -> DataFrame:
 
 def _unsteady(lines: DataFrame, key: str, *columns: str) -> DataFrame:
     """Values of ``key`` whose rows differ in ``columns``, rows with nulls apart."""
-    value = F.when(F.concat(*columns).isNotNull(), F.struct(*columns))
-    return lines.groupBy(key).agg((F.min(value) != F.max(value)).alias(f"_unsteady_{key}")).where(f"_unsteady_{key}")
+    kinds = lines.dropna(subset=list(columns)).select(key, *columns).distinct()
+    return kinds.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key, F.lit(True).alias(f"_unsteady_{key}"))
+
+
+def _lookup(keys: DataFrame) -> DataFrame:
+    """``keys`` written once, to be joined to all lines.
+
+    A few are sent to every task, so that lines stay where they are: a region or a
+    customer can hold a large part of them. A join with more keys can split such a
+    part over tasks, as nothing is aggregated after the writing.
+    """
+    written = materialize(keys.sparkSession, keys)
+    return F.broadcast(written) if written.limit(_FEW + 1).count() <= _FEW else written
 
 
 def line_findings(lines: DataFrame, managers: DataFrame) -> DataFrame:
@@ -44,10 +60,10 @@ def line_findings(lines: DataFrame, managers: DataFrame) -> DataFrame:
     exact = areas.select(F.col("area").alias("region"), F.lit(True).alias("_exact")).distinct()
     loose = areas.select(F.lower(F.rtrim("area")).alias("_plain"), F.lit(True).alias("_loose")).distinct()
     marked = (
-        lines.join(_unsteady(lines, "customer_id", "segment"), "customer_id", "left")
-        .join(_unsteady(lines, "product_id", "category", "sub_category", "product_name"), "product_id", "left")
-        .join(exact, "region", "left")
-        .withColumn("_plain", F.lower(F.rtrim("region"))).join(loose, "_plain", "left")
+        lines.join(_lookup(_unsteady(lines, "customer_id", "segment")), "customer_id", "left")
+        .join(_lookup(_unsteady(lines, "product_id", "category", "sub_category", "product_name")), "product_id", "left")
+        .join(_lookup(exact), "region", "left")
+        .withColumn("_plain", F.lower(F.rtrim("region"))).join(_lookup(loose), "_plain", "left")
     )
     strange = F.col("region").isNotNull() & F.col("_exact").isNull()
     found = {f"null_{c}": F.col(c).isNull() for c in _NULLABLE} | {

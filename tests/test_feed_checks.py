@@ -35,3 +35,15 @@ def test_contradictions_are_found(spark, small_dir):
     }
     none = feed_checks.line_findings(lines.limit(0), managers)
     assert [r.n_rows for r in feed_checks.finding_counts(none, lines.limit(0), "order_lines").collect()] == [0] * 10
+
+
+def test_lines_stay_where_they_are_when_keys_are_looked_up(spark, small_dir):
+    """A region can hold a third of all lines: they must not meet in one task."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        found = feed_checks.line_findings(reports.load_lines(spark, small_dir), reports.read_managers(spark, small_dir))
+        assert found._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") >= 4
+    finally:
+        spark.conf.set(threshold, before)
