@@ -10,8 +10,10 @@ aggregated report rows, whose number is bounded by the grouping domain
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import count_ratio, grand_total, round_decimal, safe_ratio
@@ -207,20 +209,31 @@ def sales_cube(net: DataFrame) -> DataFrame:
     columns a row totals; a null elsewhere is a stored null.
 
     Orders are distinct per row, so subtotals cannot be added up from finer
-    rows. Instead each order is first reduced to one row per grouping it is
-    in, and then counts as one. ``net`` should be partitioned by ``order_id``:
-    then that happens in place, and only group totals are shuffled.
+    rows. Instead each order's parts, one per combination of the three columns,
+    are marked with the groupings in which they are the first of their order.
+    These marks add up, so lines are summed once, to the finest groups, and all
+    subtotals come from those. ``net`` should be partitioned by ``order_id``:
+    then only group totals are shuffled.
     """
     totals = [F.sum("n_lines").alias("n_lines"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit")]
-    lines = net.groupBy("order_id", *CUBE_COLUMNS).agg(
+    parts = net.groupBy("order_id", *CUBE_COLUMNS).agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
     flags = ["all_regions", "all_segments", "all_sub_categories"]
-    groupings = F.array(*[
-        F.struct(*[F.lit(bool(number >> place & 1)).alias(flag) for place, flag in enumerate(flags)])
-        for number in range(2 ** len(flags))
-    ])
-    spread = lines.select("*", F.inline(groupings)).withColumns(
-        {c: F.when(~F.col(flag), F.col(c)) for c, flag in zip(CUBE_COLUMNS, flags)})
-    orders = spread.groupBy("order_id", *flags, *CUBE_COLUMNS).agg(*totals)
-    cube = orders.groupBy(*flags, *CUBE_COLUMNS).agg(F.count(F.lit(1)).alias("n_orders"), *totals)
+    groupings = range(2 ** len(flags))
+
+    def is_first(part: Column, place: Column, number: int) -> Column:
+        kept = [c for i, c in enumerate(CUBE_COLUMNS) if not number >> i & 1]
+        same = lambda other: reduce(and_, [other[c].eqNullSafe(part[c]) for c in kept], F.lit(True))
+        return (~F.exists(F.slice("_parts", F.lit(1), place), same)).cast("long").alias(f"_orders{number}")
+
+    orders = parts.groupBy("order_id").agg(F.collect_list(F.struct(*CUBE_COLUMNS, "n_lines", "sales", "profit")).alias("_parts"))
+    marked = orders.select(F.inline(F.transform("_parts", lambda part, place: F.struct(
+        *[part[c].alias(c) for c in (*CUBE_COLUMNS, "n_lines", "sales", "profit")],
+        *[is_first(part, place, number) for number in groupings]))))
+    finest = marked.groupBy(*CUBE_COLUMNS).agg(*totals, *[F.sum(f"_orders{number}").alias(f"_orders{number}") for number in groupings])
+    spread = finest.select("*", F.inline(F.array(*[
+        F.struct(*[F.lit(bool(number >> i & 1)).alias(flag) for i, flag in enumerate(flags)], F.col(f"_orders{number}").alias("n_orders"))
+        for number in groupings
+    ]))).withColumns({c: F.when(~F.col(flag), F.col(c)) for c, flag in zip(CUBE_COLUMNS, flags)})
+    cube = spread.groupBy(*flags, *CUBE_COLUMNS).agg(F.sum("n_orders").alias("n_orders"), *totals)
     return cube.withColumns({c: F.col(c).cast("decimal(38,4)") for c in ("sales", "profit")})

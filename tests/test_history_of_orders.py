@@ -72,6 +72,15 @@ def test_cube_tells_stored_nulls_from_totals(spark):
     assert len(found) == 1 + 2 + 1 + 2 + 2 + 4 + 2 + 4
 
 
+def test_cube_expands_totals_not_lines(spark):
+    lines = _lines(spark, *[(i, 7, "2020-01-01", region, 1, "2020-01-01") for i in range(50) for region in ("East", None, "West")])
+    cube = sales.sales_cube(lines)
+    assert {tuple(r)[6:8] for r in cube.where("all_regions and all_segments and all_sub_categories").collect()} == {(50, 150)}
+    # The eight groupings are spread over sums of all orders, below no grouping by order.
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [order_id" not in plan[:plan.index("Generate inline")]
+
+
 def test_rolling_sales_are_counted_in_days(spark):
     first = dt.date(2020, 1, 1)
     days = [first + dt.timedelta(days=n) for n in (0, 0, 89, 90, 179, 180)]
