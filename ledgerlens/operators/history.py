@@ -128,11 +128,11 @@ def tier_migration(scores: DataFrame, old: dt.date, new: dt.date) -> DataFrame:
     """Customers per pair of tiers held at ``old`` and at ``new``; customers
     scored at only one of the dates are in no pair."""
     def held(day: dt.date) -> Column:
-        return F.max(F.when(F.col("as_of") == F.lit(day), F.col("tier")))
+        return F.max(F.when(F.col("as_of") == F.lit(day), total_score(scores)))
 
-    both = with_tier(scores).groupBy("customer_id").agg(
-        held(old).alias("old_tier"), held(new).alias("new_tier"))
-    return both.where("old_tier is not null and new_tier is not null").groupBy(
+    both = scores.groupBy("customer_id").agg(held(old).alias("_old"), held(new).alias("_new"))
+    return both.where("_old is not null and _new is not null").select(
+        tier_of(F.col("_old")).alias("old_tier"), tier_of(F.col("_new")).alias("new_tier")).groupBy(
         "old_tier", "new_tier").agg(F.count(F.lit(1)).alias("n_customers"))
 
 

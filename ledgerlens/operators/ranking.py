@@ -23,11 +23,13 @@ recomputes exactly the same buckets (no sampled range boundaries).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import materialize
+
 # Buckets per e-fold of |value|: 128 gives buckets under 1% wide, so the
 # densest bucket (one window task) holds well under 1% of the distinct
 # values of a smooth distribution; at most 2 * 128 * 710 + 1 buckets for
@@ -96,6 +98,30 @@ def step_table(levels: DataFrame, value: str, level: Column, keys: Sequence[str]
     )
 
 
+def coarse_step_table(df: DataFrame, value: str, level: Callable[[Column, Column], Column], keys: Sequence[str]) -> DataFrame:
+    """The :func:`step_table` of a few levels, such as scores from 1 to 4.
+
+    ``level`` makes a level of the number of rows with a smaller value and of
+    the number of all rows. Most buckets of values lie in one level as a whole.
+    Only the few that a level begins in are ranked value by value, so neither
+    shuffle nor memory grows with the number of distinct values.
+    """
+    keys = list(keys)
+    rows = df.where(F.col(value).isNotNull()).select(*keys, value, value_bucket(F.col(value)).alias("_b"))
+    buckets = rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_bc"), F.min(value).alias("_low"))
+    so_far = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = buckets.select("*", (F.sum("_bc").over(so_far) - F.col("_bc")).alias("_off"), F.sum("_bc").over(Window.partitionBy(*keys)).alias("_n"))
+    ends = [level(F.col("_off") + more, F.col("_n")).cast("int") for more in (F.lit(0), F.col("_bc") - 1)]
+    placed = materialize(df.sparkSession, placed.select("*", ends[0].alias("_level"), ends[1].alias("_to")))
+    mixed = F.broadcast(placed.where("_level < _to").select(*keys, "_b", "_off", "_n"))  # at most one per level and key
+    ties = rows.join(mixed, [*keys, "_b"]).groupBy(*keys, "_b", "_off", "_n", value).agg(F.count(F.lit(1)).alias("_ties"))
+    within = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    below = F.col("_off") + F.sum("_ties").over(within) - F.col("_ties")
+    single = ties.select(*keys, value, level(below, F.col("_n")).cast("int").alias("_level"))
+    whole = placed.where("_level = _to").select(*keys, F.col("_low").alias(value), "_level")
+    return step_table(whole.unionByName(single), value, F.col("_level"), keys)
+
+
 def level_of(value: Column, steps: Column) -> Column:
     """Level of ``value`` in a ``steps`` array: that of the highest step it
     reaches; NULL for a NULL value."""

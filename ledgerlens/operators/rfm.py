@@ -30,6 +30,7 @@ from ledgerlens.functions.labels import (
 )
 from ledgerlens.functions.numeric import count_ratio, grand_total, round_decimal, round_double, safe_ratio
 from ledgerlens.operators.ranking import (
+    coarse_step_table,
     level_of,
     rank_hundredths,
     score_from_hundredths,
@@ -98,14 +99,15 @@ def rfm_metrics(net: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFra
     )
 
 
-def _with_rank_levels(metrics: DataFrame, by: str | None = None) -> DataFrame:
+def _with_rank_levels(metrics: DataFrame, by: str | None = None, as_scores: bool = False) -> DataFrame:
     """Attach the percent ranks in hundredths ``_rh``, ``_fh`` and ``_mh``.
 
     Worse means larger recency, smaller frequency, smaller monetary. The
     three dimensions are unpivoted into (dim, value) rows and ranked in a
     single pass; customers then look their rank up among the at most 101
     steps of each dimension. With ``by``, customers are ranked among those
-    that share its value.
+    that share its value. ``as_scores`` gives the 1-4 scores of the ranks
+    instead, which takes far fewer steps.
     """
     common = "decimal(38,2)"
     dims = {
@@ -120,8 +122,11 @@ def _with_rank_levels(metrics: DataFrame, by: str | None = None) -> DataFrame:
             F.array(*[F.struct(F.lit(k).alias("dim"), v.alias("v")) for k, v in dims.items()])
         ).alias("_d"),
     ).select(*keys, "_d.dim", "_d.v")
-    ranks = value_ranks(long, "v", keys=[*keys, "dim"])
-    steps = step_table(ranks, "v", rank_hundredths(F.col("below"), F.col("n")), [*keys, "dim"])
+    if as_scores:
+        steps = coarse_step_table(long, "v", lambda below, n: score_from_hundredths(rank_hundredths(below, n)), [*keys, "dim"])
+    else:
+        ranks = value_ranks(long, "v", keys=[*keys, "dim"])
+        steps = step_table(ranks, "v", rank_hundredths(F.col("below"), F.col("n")), [*keys, "dim"])
     steps = steps.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("dim", "steps"))).alias("_steps"))
     if by:
@@ -167,6 +172,14 @@ def rfm_scores(metrics: DataFrame, by: str | None = None) -> DataFrame:
     )
 
 
+def rfm_points(metrics: DataFrame, by: str) -> DataFrame:
+    """``by``, customer_id and the three scores of :func:`rfm_scores`, for
+    reports that need neither metrics nor ranks."""
+    df = _with_rank_levels(metrics, by, as_scores=True)
+    scores = {"r_score": "_rh", "f_score": "_fh", "m_score": "_mh"}
+    return df.select(by, "customer_id", *[F.coalesce(F.col(c), F.lit(4)).alias(name) for name, c in scores.items()])
+
+
 def frequency_cume_dist(metrics: DataFrame) -> DataFrame:
     """Per customer: frequency and the fraction of customers with at most that
     frequency, rounded to 2 places."""

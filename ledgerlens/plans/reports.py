@@ -389,6 +389,13 @@ def scores_as_of(spark: SparkSession, data_dir: str, *dates: dt.date) -> DataFra
     return rfm.rfm_scores(materialize(spark, metrics), by="as_of")
 
 
+def points_as_of(spark: SparkSession, data_dir: str, *dates: dt.date) -> DataFrame:
+    """The three scores alone, at each of ``dates``: what tiers are made of."""
+    lines = load_lines(spark, data_dir)
+    metrics = history.metrics_as_of(lines, read_order_returns(spark, data_dir), dates)
+    return rfm.rfm_points(materialize(spark, metrics.drop("last_order_ts")), by="as_of")
+
+
 def rfm_scores_as_of(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2019, 12, 31)) -> DataFrame:
     """RFM scores rebuilt for a past day."""
     return scores_as_of(spark, data_dir, as_of).drop("as_of")
@@ -397,7 +404,7 @@ def rfm_scores_as_of(spark: SparkSession, data_dir: str, as_of: dt.date = dt.dat
 def tier_migration(spark: SparkSession, data_dir: str, old: dt.date = dt.date(2019, 12, 31),
                    new: dt.date = dt.date(2020, 12, 31)) -> DataFrame:
     """Customers per pair of tiers held at two dates."""
-    return history.tier_migration(scores_as_of(spark, data_dir, old, new), old, new)
+    return history.tier_migration(points_as_of(spark, data_dir, old, new), old, new)
 
 
 def monthly_sales_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,3 +66,12 @@ def test_value_ranks_exact_for_dense_values_across_bucket_edges(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v decimal(18,4)")
     got = {r["v"]: (r["below"], r["ties"], r["n"]) for r in ranking.value_ranks(df, "v").collect()}
     assert got == _brute_below(values)
+
+
+def test_scores_of_few_levels_equal_those_of_single_ranks(spark):
+    rows = [(k, round((i * 37 % 101) ** 2 / (k + 1), 2)) for k in range(3) for i in range(40 ** k + 1)] + [(3, None)]
+    df = spark.createDataFrame(rows, "k int, v double")
+    score = lambda below, n: ranking.score_from_hundredths(ranking.rank_hundredths(below, n))
+    one_by_one = ranking.step_table(ranking.value_ranks(df, "v", ["k"]), "v", score(F.col("below"), F.col("n")), ["k"])
+    found = {r.k: r.steps for r in ranking.coarse_step_table(df, "v", score, ["k"]).collect()}
+    assert found == {r.k: r.steps for r in one_by_one.collect()} and len(found[2]) == 4
