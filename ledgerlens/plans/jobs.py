@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import customers, feed_checks, history, products, rfm, sales, stats
 from ledgerlens.operators.net import exclude_returns
-from ledgerlens.plans.reports import scores_as_of
+from ledgerlens.plans.reports import points_as_of, scores_as_of
 from ledgerlens.plans.tables import default_job_dir, read_table, try_read, write_table
 from ledgerlens.session import apply_runtime_defaults, materialize, new_run_dir
 from ledgerlens.sources import ingest
@@ -150,7 +150,7 @@ def customer_tier_history(spark: SparkSession, data_dir: str, job_dir: str | Non
     """Write each customer's tier at every month-end from ``first`` to
     ``last`` as dated spans. Returns the written table."""
     out = _dir(spark, data_dir, job_dir, "customer_tier_history")
-    scores = scores_as_of(spark, data_dir, *history.month_ends(first, last))
+    scores = points_as_of(spark, data_dir, *history.month_ends(first, last))
     return _publish(spark, history.tier_spans(scores), f"{out}/customer_tier_history")
 
 
