@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import customers, feed_checks, history, products, rfm, sales, stats
 from ledgerlens.operators.net import exclude_returns
-from ledgerlens.plans.reports import points_as_of, scores_as_of
+from ledgerlens.plans.reports import points_as_of
 from ledgerlens.plans.tables import default_job_dir, read_table, try_read, write_table
 from ledgerlens.session import apply_runtime_defaults, materialize, new_run_dir
 from ledgerlens.sources import ingest
@@ -161,7 +161,7 @@ def tier_at_purchase(spark: SparkSession, data_dir: str, job_dir: str | None = N
     ordering: that of the latest month-end from ``first`` to ``last`` before
     the order's date. Returns the written table."""
     out = _dir(spark, data_dir, job_dir, "tier_at_purchase")
-    tiers = history.with_tier(scores_as_of(spark, data_dir, *history.month_ends(first, last)))
+    tiers = history.with_tier(points_as_of(spark, data_dir, *history.month_ends(first, last)))
     net = _net(spark, data_dir, out, reuse).select("row_id", "order_id", "customer_id", "order_ts", "sales")
     return _publish(spark, history.tier_when_ordered(net, tiers, last), f"{out}/tier_at_purchase")
 
