@@ -80,6 +80,20 @@ def test_frequent_anchors_are_counted_instead(docs, monkeypatch):
     assert {(r.doc_id, bytes(r.kept)) for r in long_repeats.remove_repeats(docs, 60, anchor=20).collect()} == usual
 
 
+def test_texts_are_joined_compressed_for_long_repeats(docs, monkeypatch):
+    join, joined = type(docs).join, []
+
+    def measured(left, *others):
+        if "body" in left.columns:
+            joined.append(left.agg(F.sum(F.octet_length("body"))).first()[0])
+        return join(left, *others)
+
+    monkeypatch.setattr(type(docs), "join", measured)
+    long_repeats.remove_repeats(docs, 60, anchor=20)
+    assert len(joined) == 2
+    assert max(joined) < 0.8 * docs.agg(F.sum(F.octet_length("text"))).first()[0]
+
+
 def test_near_duplicates_match_all_pairs(docs, rows, empty):
     sets = {}
     for i, t, *_ in rows:
